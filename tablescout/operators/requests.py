@@ -30,17 +30,23 @@ def parse_requests(requests: DataFrame) -> DataFrame:
                           "d.history")
 
 
+def validation(parse_status, message) -> list:
+    """Columns ``message`` (stripped), ``valid`` and ``error`` for a decoded request."""
+    ok = parse_status == "ok"
+    stripped = F.when(ok, strip(message))
+    return [
+        stripped.alias("message"),
+        (ok & (stripped != "")).alias("valid"),
+        F.when(ok & (stripped == ""), F.lit(EMPTY_MESSAGE))
+        .when(parse_status == "malformed", F.lit(MALFORMED_BODY))
+        .when(parse_status == "bad_message", F.lit(BAD_MESSAGE))
+        .alias("error"),
+    ]
+
+
 def validate_questions(parsed: DataFrame) -> DataFrame:
     """Strip each message and mark it valid, or give the reason it is rejected."""
-    ok = F.col("parse_status") == "ok"
-    message = F.when(ok, strip(F.col("message")))
-    return parsed.select(
-        "request_id", message.alias("message"),
-        (ok & (message != "")).alias("valid"),
-        F.when(ok & (message == ""), F.lit(EMPTY_MESSAGE))
-        .when(F.col("parse_status") == "malformed", F.lit(MALFORMED_BODY))
-        .when(F.col("parse_status") == "bad_message", F.lit(BAD_MESSAGE))
-        .alias("error"))
+    return parsed.select("request_id", *validation(F.col("parse_status"), F.col("message")))
 
 
 def model_messages(valid: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -35,3 +35,14 @@ class Dictionary:
         """Read ``cat_tables``, ``cat_columns``, ``cat_table_comments`` and
         ``cat_column_comments`` from a folder of Parquet tables."""
         return cls(*(read_table(spark, data_dir, name) for name in DICTIONARY_TABLES))
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` as a stream; new files matching the name are
+    picked up as they appear. The schema is taken from the table as it is now."""
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(data_dir.rstrip("/"))
