@@ -50,16 +50,9 @@ MODEL_MAX_TOKENS = 256
 TOP_REPORT_ROWS = 20
 
 # System prompt parts wrapped around the retrieved table definitions.
-PROMPT_PREAMBLE = (
-    "You write SQL for one installation of a business application database.\n"
-    "Qualify every table with its owner, prefer bind variables to literals, explain each "
-    "join condition, and say when a query may be slow.")
-PROMPT_GROUNDING = (
-    "The following table definitions are relevant to the user's question.\n"
-    "Use ONLY these tables when writing SQL; do not invent table or column names.")
-PROMPT_FALLBACK = (
-    "If none of the retrieved tables seem relevant, say so and ask the user which module "
-    "or table area they mean.")
+PROMPT_PREAMBLE = "You write SQL for one installation."
+PROMPT_GROUNDING = "Use only the tables below."
+PROMPT_FALLBACK = "If none fit, ask which module is meant."
 
 # Largest answer the generator may return, in tokens.
 ANSWER_MAX_TOKENS = 2048
