@@ -122,9 +122,9 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
         else:
             n_qb = max(1, math.ceil(n_q / block_rows))
             n_cb = max(1, math.ceil(n_c / block_rows))
-            q_rep = (q.withColumn("qb", F.pmod(F.xxhash64("key"), F.lit(n_qb)))
+            q_rep = (q.withColumn("qb", F.pmod(F.xxhash64("key"), F.lit(n_qb)).cast("int"))
                      .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))))
-            c_rep = (c.withColumn("cb", F.pmod(F.xxhash64("key"), F.lit(n_cb)))
+            c_rep = (c.withColumn("cb", F.pmod(F.xxhash64("key"), F.lit(n_cb)).cast("int"))
                      .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
             partial = (q_rep.groupBy("qb", "cb").cogroup(c_rep.groupBy("qb", "cb"))
                        .applyInPandas(_cogroup_scorer(k, exclude_self), partial_schema))
