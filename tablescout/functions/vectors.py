@@ -21,27 +21,19 @@ _STEP = Decimal(1).scaleb(-DISTANCE_DECIMALS)
 
 
 def is_zero_vector(v: Column) -> Column:
-    """True when every element is 0 (an empty array counts as zero)."""
-    return F.forall(v, lambda x: x == 0)
+    """True when every element is 0 (an empty array counts as zero); no lambda, so it runs
+    as native array code."""
+    return F.coalesce((F.array_max(v) == 0) & (F.array_min(v) == 0), F.lit(True))
 
 
 def usable_vector(v: Column, dim: int | None = None) -> Column:
-    """Not NULL, not all zero, no NULL element, and of length ``dim`` when given."""
-    cond = v.isNotNull() & ~is_zero_vector(v) & F.forall(v, lambda x: x.isNotNull())
+    """Not NULL, no NULL element, not all zero, and of length ``dim`` when given."""
+    cond = v.isNotNull() & (F.size(F.array_compact(v)) == F.size(v)) & ~is_zero_vector(v)
     if dim is not None:
         cond = cond & (F.size(v) == dim)
     return cond
 
 
-def cosine_distance(q: Column, d: Column) -> Column:
-    """Rounded cosine distance between two array columns, as a Spark expression."""
-    dot = F.aggregate(F.zip_with(q, d, lambda a, b: a.cast("double") * b.cast("double")),
-                      F.lit(0.0), lambda acc, x: acc + x)
-    nq = F.sqrt(F.aggregate(q, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x))
-    nd = F.sqrt(F.aggregate(d, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x))
-    return F.round(F.greatest(F.lit(1.0) - dot / (nq * nd), F.lit(0.0)), DISTANCE_DECIMALS)
-
-
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to unit length, in double."""
     m = matrix.astype(np.float64, copy=False)

@@ -9,7 +9,9 @@ from tablescout.plans import settings as S
 from tablescout.sources.tables import Dictionary, read_table
 
 
-def _extract(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def scoped_extract(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+    """The catalog extract with this installation's owners and scratch-table rule; unsorted
+    unless ``ordered``, since most consumers regroup it anyway."""
     return catalog.catalog_extract(Dictionary.from_folder(spark, data_dir), S.EXTRACT_OWNERS,
                                    S.TEMP_OWNER, S.TEMP_PATTERN, ordered=ordered)
 
@@ -40,7 +42,7 @@ def table_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sorted row per column of a populated, in-scope table, with both comments."""
-    return _extract(spark, data_dir, ordered=True)
+    return scoped_extract(spark, data_dir, ordered=True)
 
 
 def populated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-scope tables with the most columns."""
-    return catalog.widest_tables(_extract(spark, data_dir), S.TOP_REPORT_ROWS)
+    return catalog.widest_tables(scoped_extract(spark, data_dir), S.TOP_REPORT_ROWS)
 
 
 def shared_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +92,17 @@ def colliding_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's counts for the extract: rows, owners, table names, documents."""
-    return catalog.catalog_summary(_extract(spark, data_dir))
+    return catalog.catalog_summary(scoped_extract(spark, data_dir))
 
 
 def column_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted column rendered as its document line."""
-    return documents.column_lines(_extract(spark, data_dir))
+    return documents.column_lines(scoped_extract(spark, data_dir))
 
 
 def table_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document with metadata per extracted table."""
-    return documents.table_documents(_extract(spark, data_dir))
+    return documents.table_documents(scoped_extract(spark, data_dir))
 
 
 def long_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,16 +110,21 @@ def verify_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_collection_rows(corpus, probe_vector(spark, S.VERIFY_PROBE), S.VERIFY_HITS)
 
 
-def publish_documents(docs: DataFrame, root: str, name: str, summary: DataFrame) -> DataFrame:
+def publish_documents(docs: DataFrame, root: str, name: str) -> DataFrame:
     """Embed documents, publish them as a new collection version, verify and report.
 
-    Fails when two documents share an id. Returns the published rows.
+    Fails when two documents share an id. The report's counts come from the published rows
+    (rows are the sum of column counts), so the input is not computed a second time.
+    Returns the published rows.
     """
     spark = docs.sparkSession
     manifest = store.publish(documents.with_embedding(docs), root, name, key="id",
                              embedder=HASHING_EMBEDDER, dimension=HASHING_DIM)
     published, _ = store.open_collection(spark, root, name, HASHING_EMBEDDER)
-    counts = summary.first()
+    counts = published.agg(
+        F.sum("column_count").alias("rows"), F.count_distinct("owner").alias("owners"),
+        F.count_distinct("table_name").alias("table_names"),
+        F.count(F.lit(1)).alias("documents")).first()
     log.info("published %s version %s: %s rows, %s owners, %s table names, %s documents",
              name, manifest["version"], counts["rows"], counts["owners"],
              counts["table_names"], counts["documents"])
@@ -131,10 +136,9 @@ def publish_documents(docs: DataFrame, root: str, name: str, summary: DataFrame)
 
 def index_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the dictionary, build and embed table documents, publish a new version."""
-    extract = catalog_jobs.catalog_extract(spark, data_dir)
+    extract = catalog_jobs.scoped_extract(spark, data_dir)
     return publish_documents(documents.table_documents(extract),
-                             f"{shared_dir(spark)}/collections", CATALOG_COLLECTION,
-                             catalog.catalog_summary(extract))
+                             f"{shared_dir(spark)}/collections", CATALOG_COLLECTION)
 
 
 def build_knowledge_base(spark: SparkSession, csv_path: str, root: str,
@@ -146,4 +150,4 @@ def build_knowledge_base(spark: SparkSession, csv_path: str, root: str,
     publishes a new collection version, runs the verification probe and reports counts.
     """
     rows, _ = csv_files.parse_lines(csv_files.lines_from_files(spark, csv_path))
-    return publish_documents(loaded_documents(rows), root, name, catalog.catalog_summary(rows))
+    return publish_documents(loaded_documents(rows), root, name)
