@@ -196,3 +196,24 @@ def retrieval_popularity(hits: DataFrame, key: str = "doc_id") -> DataFrame:
         F.count(F.lit(1)).alias("hits"),
         F.count(F.when(F.col("rank") == 1, 1)).alias("first_hits"),
         F.count_distinct("request_id").alias("questions"))
+
+
+def retrieval_gaps(valid: DataFrame, hits: DataFrame, threshold: float,
+                   hit_key: str = "id") -> DataFrame:
+    """Valid questions whose nearest document is at ``threshold`` or farther, or that have no
+    hit at all: where the index lacks a fitting table."""
+    best = hits.where(F.col("rank") == 1).select(
+        "request_id", F.col(hit_key).alias("best_id"), F.col("distance").alias("best_distance"))
+    return (valid.where("valid").select("request_id", "message")
+            .join(best, "request_id", "left")
+            .where(F.col("best_distance").isNull() | (F.col("best_distance") >= threshold)))
+
+
+def owner_retrieval_share(hits: DataFrame, documents: DataFrame, hit_key: str = "id") -> DataFrame:
+    """Per owner: hits on its tables, first-place hits, and distinct questions served."""
+    owners = documents.select(F.col("id").alias(hit_key), "owner")
+    return (hits.join(owners, hit_key)
+            .groupBy("owner")
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.count(F.when(F.col("rank") == 1, 1)).alias("first_hits"),
+                 F.count_distinct("request_id").alias("questions")))

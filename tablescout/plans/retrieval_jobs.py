@@ -56,6 +56,20 @@ def tables_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "rank", "id", "distance", "column_count")
 
 
+def retrieval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid questions that no catalog table matches well (or at all)."""
+    validated = validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
+    hits = question_hits(validated, catalog_corpus(spark, data_dir))
+    return retrieval.retrieval_gaps(validated, hits, S.GAP_DISTANCE)
+
+
+def owner_retrieval_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, how many questions its tables serve, and how often in first place."""
+    validated = validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
+    corpus = catalog_corpus(spark, data_dir)
+    return retrieval.owner_retrieval_share(question_hits(validated, corpus), corpus)
+
+
 def similar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each indexed table, the most similar other tables."""
     corpus = _searchable(catalog_corpus(spark, data_dir))

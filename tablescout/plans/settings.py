@@ -31,6 +31,9 @@ VERIFY_HITS = 5
 VERIFY_PROBE = "gl periods open closed status"
 SIMILAR_TABLES = 5
 
+# A question whose nearest table is at least this far (cosine distance) is a retrieval gap.
+GAP_DISTANCE = 0.9
+
 # Messages of history the chat page sends with a question.
 HISTORY_MESSAGES = 10
 
