@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.functions.text import clean_code, code_blocks, escape_angle_brackets, render_markdown
+from tablescout.functions.text import (clean_code, code_blocks, escape_angle_brackets,
+                                       render_markdown)
 
 
 def rendered_replies(replies: DataFrame) -> DataFrame:

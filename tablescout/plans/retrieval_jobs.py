@@ -39,7 +39,8 @@ def _question_vectors(validated: DataFrame) -> DataFrame:
             .select("request_id", hashing_vector(F.col("message")).alias("embedding")))
 
 
-def question_hits(validated: DataFrame, corpus: DataFrame, k: int = S.HITS_PER_QUESTION) -> DataFrame:
+def question_hits(validated: DataFrame, corpus: DataFrame,
+                  k: int = S.HITS_PER_QUESTION) -> DataFrame:
     """``request_id, rank, id, distance`` for valid questions against the catalog corpus."""
     return retrieval.nearest_neighbors(
         _question_vectors(validated), _searchable(corpus), k,
@@ -169,7 +170,8 @@ def invalid_table_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_table_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current vectors whose id names no table any more."""
-    return vectors.stale_vectors(_current(spark, data_dir), read_table(spark, data_dir, "cat_tables"))
+    return vectors.stale_vectors(_current(spark, data_dir),
+                                 read_table(spark, data_dir, "cat_tables"))
 
 
 def usable_table_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

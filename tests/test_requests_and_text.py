@@ -90,7 +90,8 @@ def test_rendering_cases(spark):
     df = spark.createDataFrame([("```SQL\nSELECT 1\n```",), ("```py\nx```",),
                                 ("**a** and **b\nc**",), ("a<b & c>d",)], "t string")
     html = [r[0] for r in df.select(render_markdown(F.col("t"))).collect()]
-    assert html[:3] == ["<pre><code><br>SELECT 1<br></code></pre>", "<pre><code>py<br>x</code></pre>",
+    assert html[:3] == ["<pre><code><br>SELECT 1<br></code></pre>",
+                        "<pre><code>py<br>x</code></pre>",
                         "<strong>a</strong> and **b<br>c**"]
     assert df.select(escape_angle_brackets(F.col("t"))).collect()[3][0] == "a&lt;b & c&gt;d"
 

@@ -54,7 +54,8 @@ def brute_force_history(path: str, n: int = 10) -> dict:
         for m in msgs:
             if m["role"] != "user":
                 continue
-            seen = [x for x in msgs if x["turn"] <= m["turn"] and x["received_at"] <= m["received_at"]]
+            seen = [x for x in msgs
+                    if x["turn"] <= m["turn"] and x["received_at"] <= m["received_at"]]
             resets = [x["turn"] for x in seen if x["reset"]]
             floor = max(resets) if resets else None
             keep = sorted((x for x in seen if floor is None or x["turn"] >= floor),
