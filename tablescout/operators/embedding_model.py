@@ -1,0 +1,109 @@
+"""Embed text with a pre-trained sentence model that the caller supplies.
+
+The model is an ONNX file whose first output is the token states ``[batch, tokens, dim]``
+(inputs ``input_ids`` and, when present, ``attention_mask`` and ``token_type_ids``), and a
+``tokenizers`` JSON file. Both are shipped with ``SparkContext.addFile`` and loaded once per
+Python worker. Rows are embedded in Arrow batches: tokenised with truncation, run through the
+model, mean-pooled over real tokens and scaled to unit length, as sentence encoders are.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablescout.workspace import ship_package
+
+_LOADED: dict[tuple[str, str], tuple] = {}
+
+
+@dataclass(frozen=True)
+class SentenceModel:
+    """Where the model and tokenizer files are, and how to use them."""
+
+    model_file: str
+    tokenizer_file: str
+    max_tokens: int = 256
+    normalize: bool = True
+    batch_rows: int = 64
+
+
+def _local(path: str) -> str:
+    name = os.path.basename(path)
+    try:
+        shipped = SparkFiles.get(name)
+        if os.path.exists(shipped):
+            return shipped
+    except Exception:
+        pass
+    return path
+
+
+def _load(model: SentenceModel):
+    key = (model.model_file, model.tokenizer_file)
+    if key not in _LOADED:
+        import onnxruntime as ort
+        from tokenizers import Tokenizer
+
+        session = ort.InferenceSession(_local(model.model_file),
+                                       providers=["CPUExecutionProvider"])
+        tokenizer = Tokenizer.from_file(_local(model.tokenizer_file))
+        tokenizer.enable_truncation(max_length=model.max_tokens)
+        tokenizer.enable_padding()
+        _LOADED[key] = (session, tokenizer)
+    return _LOADED[key]
+
+
+def encode(model: SentenceModel, texts: list[str]) -> np.ndarray:
+    """Unit-length sentence vectors of ``texts`` (float32, one row per text)."""
+    session, tokenizer = _load(model)
+    names = {i.name for i in session.get_inputs()}
+    out = []
+    for start in range(0, len(texts), model.batch_rows):
+        batch = tokenizer.encode_batch([t or "" for t in texts[start:start + model.batch_rows]])
+        ids = np.asarray([e.ids for e in batch], dtype=np.int64)
+        mask = np.asarray([e.attention_mask for e in batch], dtype=np.int64)
+        feed = {"input_ids": ids}
+        if "attention_mask" in names:
+            feed["attention_mask"] = mask
+        if "token_type_ids" in names:
+            feed["token_type_ids"] = np.zeros_like(ids)
+        states = session.run(None, feed)[0].astype(np.float64)
+        weights = mask[:, :, None].astype(np.float64)
+        pooled = (states * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1.0)
+        if model.normalize:
+            norms = np.linalg.norm(pooled, axis=1, keepdims=True)
+            pooled = pooled / np.where(norms == 0, 1.0, norms)
+        out.append(pooled.astype(np.float32))
+    return np.concatenate(out) if out else np.zeros((0, 0), dtype=np.float32)
+
+
+def model_vector(model: SentenceModel):
+    """A column function: ``text -> array<float>`` with the supplied model."""
+
+    @F.pandas_udf("array<float>")
+    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            vectors = encode(model, texts.tolist()) if len(texts) else []
+            yield pd.Series(list(vectors))
+
+    return embed
+
+
+def embed_with_model(df: DataFrame, text_col: str, model: SentenceModel,
+                     out_col: str = "embedding") -> DataFrame:
+    """``df`` with ``out_col`` holding the model's embedding of ``text_col``."""
+    spark = df.sparkSession
+    ship_package(spark)
+    for path in (model.model_file, model.tokenizer_file):
+        if os.path.exists(path):
+            spark.sparkContext.addFile(path)
+    column: Column = model_vector(model)(F.col(text_col))
+    return df.withColumn(out_col, column)

@@ -254,3 +254,17 @@ def attach_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact hits with the text and column count of their table documents."""
     return retrieval.attach_documents(knn_join(spark, data_dir),
                                       catalog_jobs.table_documents(spark, data_dir))
+
+
+def embed_documents_model(spark: SparkSession, data_dir: str, model) -> DataFrame:
+    """Table documents and valid questions embedded with a caller-supplied sentence model
+    (``tablescout.operators.embedding_model.SentenceModel``): ``kind, key, embedding``."""
+    from tablescout.operators.embedding_model import embed_with_model
+    docs = catalog_jobs.table_documents(spark, data_dir).select(
+        F.lit("document").alias("kind"), F.col("id").alias("key"), F.col("document").alias("text"))
+    questions = (validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
+                 .where("valid")
+                 .select(F.lit("question").alias("kind"),
+                         F.col("request_id").cast("string").alias("key"),
+                         F.col("message").alias("text")))
+    return embed_with_model(docs.unionByName(questions), "text", model).drop("text")

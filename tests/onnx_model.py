@@ -1,0 +1,62 @@
+"""A tiny sentence model written out for the tests: an embedding table and nothing else.
+
+The ONNX file is assembled by hand from its protobuf fields, so no model download or ONNX
+tooling is needed. It is made up for the tests and says nothing about real models.
+"""
+
+from __future__ import annotations
+
+
+import numpy as np
+
+
+def _varint(n: int) -> bytes:
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _field(number: int, wire: int, payload: bytes) -> bytes:
+    return _varint((number << 3) | wire) + payload
+
+
+def _int(number: int, value: int) -> bytes:
+    return _field(number, 0, _varint(value))
+
+
+def _bytes(number: int, value: bytes) -> bytes:
+    return _field(number, 2, _varint(len(value)) + value)
+
+
+def _str(number: int, value: str) -> bytes:
+    return _bytes(number, value.encode())
+
+
+def _value_info(name: str, elem_type: int, dims: list) -> bytes:
+    shape = b"".join(_bytes(1, _str(2, d) if isinstance(d, str) else _int(1, d)) for d in dims)
+    tensor_type = _int(1, elem_type) + _bytes(2, shape)
+    return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
+
+
+def embedding_model(table: np.ndarray) -> bytes:
+    """ONNX bytes of ``Gather(table, input_ids)``: token states ``[batch, tokens, dim]``."""
+    table = np.asarray(table, dtype=np.float32)
+    tensor = (b"".join(_int(1, d) for d in table.shape) + _int(2, 1) + _str(8, "table")
+              + _bytes(9, table.tobytes()))
+    node = (_str(1, "table") + _str(1, "input_ids") + _str(2, "last_hidden_state")
+            + _str(3, "lookup") + _str(4, "Gather"))
+    graph = (_bytes(1, node) + _str(2, "tiny") + _bytes(5, tensor)
+             + _bytes(11, _value_info("input_ids", 7, ["batch", "tokens"]))
+             + _bytes(11, _value_info("attention_mask", 7, ["batch", "tokens"]))
+             + _bytes(12, _value_info("last_hidden_state", 1, ["batch", "tokens",
+                                                               int(table.shape[1])])))
+    opset = _str(1, "") + _int(2, 13)
+    return _int(1, 8) + _str(2, "tests") + _bytes(8, opset) + _bytes(7, graph)
+
+

@@ -1,0 +1,57 @@
+"""The sentence-model adapter with a tiny model and tokenizer built by the test."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import numpy as np
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
+
+from tablescout.operators.embedding_model import SentenceModel, embed_with_model, encode
+from tests.onnx_model import embedding_model
+
+# Made-up vocabulary and vectors for the test.
+VOCAB = {"[UNK]": 0, "[PAD]": 1, "gl": 2, "periods": 3, "open": 4, "status": 5}
+TABLE = np.array([[0, 0, 0], [9, 9, 9], [1, 0, 0], [0, 1, 0], [0, 0, 1], [1, 1, 0]], float)
+
+
+def build_model(folder: str, max_tokens: int = 256) -> SentenceModel:
+    model_path = os.path.join(folder, "tiny.onnx")
+    with open(model_path, "wb") as fh:
+        fh.write(embedding_model(TABLE))
+    tok = Tokenizer(WordLevel(VOCAB, unk_token="[UNK]"))
+    tok.pre_tokenizer = Whitespace()
+    tok.enable_padding(pad_id=1, pad_token="[PAD]")
+    tok_path = os.path.join(folder, "tiny-tokenizer.json")
+    tok.save(tok_path)
+    return SentenceModel(model_path, tok_path, max_tokens=max_tokens)
+
+
+def expected(text: str, max_tokens: int = 256) -> np.ndarray:
+    ids = [VOCAB.get(w, 0) for w in text.split()][:max_tokens]
+    v = TABLE[ids].mean(axis=0) if ids else np.zeros(3)
+    n = np.linalg.norm(v)
+    return v / n if n else v
+
+
+def test_encode_pools_real_tokens_and_normalizes():
+    model = build_model(tempfile.mkdtemp(prefix="model-test-"))
+    texts = ["gl periods", "open status open", "unknown words", ""]
+    got = encode(model, texts)
+    assert got.shape == (4, 3)
+    for text, row in zip(texts, got):
+        assert np.allclose(row, expected(text), atol=1e-6)
+
+
+def test_embed_with_model_on_spark(spark):
+    model = build_model(tempfile.mkdtemp(prefix="model-test-"), max_tokens=2)
+    df = spark.createDataFrame([(1, "gl periods open"), (2, "status"), (3, None)],
+                               "id bigint, text string")
+    rows = {r["id"]: np.asarray(r["embedding"]) for r in
+            embed_with_model(df, "text", model).collect()}
+    assert np.allclose(rows[1], expected("gl periods open", 2), atol=1e-6)
+    assert np.allclose(rows[2], expected("status"), atol=1e-6)
+    assert np.allclose(rows[3], np.zeros(3))
