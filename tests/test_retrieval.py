@@ -143,3 +143,20 @@ def test_ivf_recall_on_clustered_vectors(spark):
     assert recall["queries"] == 100 and recall["recall"] >= 0.9
     per_query = approx.groupBy("qid").count().collect()
     assert all(r["count"] == 8 for r in per_query)
+
+
+def test_block_plan_on_stored_vectors_matches_broadcast_plan(spark, data_root):
+    import os
+
+    from tablescout.plans import retrieval_jobs
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    queries = retrieval_jobs._valid_questions(spark, data_dir)
+    corpus = retrieval_jobs.usable_table_vectors(spark, data_dir)
+    broadcast = retrieval.nearest_neighbors(queries, corpus, 8, query_key="request_id",
+                                            corpus_key="doc_id", dim=384)
+    blocked = retrieval.nearest_neighbors(queries, corpus, 8, query_key="request_id",
+                                          corpus_key="doc_id", dim=384,
+                                          broadcast_limit_bytes=1, block_rows=16)
+    assert sorted(tuple(r) for r in blocked.collect()) == \
+        sorted(tuple(r) for r in broadcast.collect())
