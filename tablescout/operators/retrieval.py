@@ -43,6 +43,16 @@ def _to_block(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys, unit_rows(stack_vectors(pdf["vec"].tolist()))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy scoring.
+
+    Small inputs that come out of a shuffle are coalesced by adaptive execution into very few
+    partitions, which would leave the scoring to one core; an explicit partition count keeps
+    it parallel. The shuffle moves only keys and vectors.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _merge_top_k(partial: DataFrame, k: int) -> DataFrame:
     """Global top-k per query from partial lists: one shuffle by query, partial limits first."""
     w = Window.partitionBy("qkey").orderBy("distance", "ckey")
@@ -95,7 +105,7 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                 keys, mat_q = _to_block(pdf)
                 yield _rank_within(block_top_k(keys, mat_q, c_ids, c_mat, k, exclude_self))
 
-        result = q.mapInPandas(score_queries, final_schema)
+        result = spread(q).mapInPandas(score_queries, final_schema)
     else:
         n_q = q.count()
         if n_q * vec_bytes <= broadcast_limit_bytes:
@@ -118,7 +128,7 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                 if best is not None:
                     yield best
 
-            partial = c.mapInPandas(score_corpus, partial_schema)
+            partial = spread(c).mapInPandas(score_corpus, partial_schema)
         else:
             n_qb = max(1, math.ceil(n_q / block_rows))
             n_cb = max(1, math.ceil(n_c / block_rows))
