@@ -26,8 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescout.workspace import ship_package
 from tablescout.functions.vectors import block_top_k, stack_vectors, unit_rows, usable_vector
+from tablescout.workspace import ship_package
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 20_000
@@ -38,7 +38,8 @@ def _keyed(df: DataFrame, key: str, vector_col: str, dim: int | None) -> DataFra
             .where(usable_vector(F.col("vec"), dim)))
 
 
-def _to_block(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def to_block(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and unit-length vectors of a pandas batch with ``key`` and ``vec``."""
     keys = np.asarray(pdf["key"].tolist(), dtype=object)
     return keys, unit_rows(stack_vectors(pdf["vec"].tolist()))
 
@@ -53,7 +54,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _merge_top_k(partial: DataFrame, k: int) -> DataFrame:
+def merge_top_k(partial: DataFrame, k: int) -> DataFrame:
     """Global top-k per query from partial lists: one shuffle by query, partial limits first."""
     w = Window.partitionBy("qkey").orderBy("distance", "ckey")
     return (partial.withColumn("rank", F.row_number().over(w))
@@ -93,7 +94,7 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
     n_c = c.count()
     vec_bytes = 8 * (dim or 1024)
     if n_c * vec_bytes <= broadcast_limit_bytes:
-        ids, mat = _to_block(c.toPandas()) if n_c else (np.zeros(0, dtype=object),
+        ids, mat = to_block(c.toPandas()) if n_c else (np.zeros(0, dtype=object),
                                                          np.zeros((0, 1)))
         shared = spark.sparkContext.broadcast((ids, mat))
 
@@ -102,14 +103,14 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
             for pdf in batches:
                 if len(pdf) == 0 or len(c_ids) == 0:
                     continue
-                keys, mat_q = _to_block(pdf)
+                keys, mat_q = to_block(pdf)
                 yield _rank_within(block_top_k(keys, mat_q, c_ids, c_mat, k, exclude_self))
 
         result = spread(q).mapInPandas(score_queries, final_schema)
     else:
         n_q = q.count()
         if n_q * vec_bytes <= broadcast_limit_bytes:
-            ids, mat = _to_block(q.toPandas())
+            ids, mat = to_block(q.toPandas())
             shared = spark.sparkContext.broadcast((ids, mat))
 
             def score_corpus(batches):
@@ -118,7 +119,7 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                 for pdf in batches:
                     if len(pdf) == 0:
                         continue
-                    keys, mat_c = _to_block(pdf)
+                    keys, mat_c = to_block(pdf)
                     part = block_top_k(q_ids, q_mat, keys, mat_c, k, exclude_self)
                     if best is not None:
                         part = (pd.concat([best, part], ignore_index=True)
@@ -138,7 +139,7 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                      .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
             partial = (q_rep.groupBy("qb", "cb").cogroup(c_rep.groupBy("qb", "cb"))
                        .applyInPandas(_cogroup_scorer(k, exclude_self), partial_schema))
-        result = _merge_top_k(partial, k)
+        result = merge_top_k(partial, k)
 
     return result.select(
         F.col("qkey").alias(out_query or query_key), "rank",
@@ -150,8 +151,8 @@ def _cogroup_scorer(k: int, exclude_self: bool):
         if len(left) == 0 or len(right) == 0:
             return pd.DataFrame({"qkey": left["key"][:0], "ckey": right["key"][:0],
                                  "distance": np.zeros(0)})
-        q_ids, q_mat = _to_block(left)
-        c_ids, c_mat = _to_block(right)
+        q_ids, q_mat = to_block(left)
+        c_ids, c_mat = to_block(right)
         return block_top_k(q_ids, q_mat, c_ids, c_mat, k, exclude_self)
     return score
 
@@ -174,7 +175,7 @@ def search_top_k(corpus: DataFrame, vector, k: int, *, corpus_key: str,
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            keys, mat = _to_block(pdf)
+            keys, mat = to_block(pdf)
             part = block_top_k(q_ids, q_unit, keys, mat, k)
             if best is not None:
                 part = (pd.concat([best, part], ignore_index=True)

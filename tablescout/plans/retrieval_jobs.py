@@ -195,7 +195,9 @@ def collection_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.collection_size(spark, f"{shared_dir(spark)}/collections", TABLE_VECTORS)
 
 
-def _valid_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_question_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored question vectors that can be searched: the collection's model, full length,
+    not NULL and not all zero."""
     qv = read_table(spark, data_dir, "question_vectors")
     return qv.where((F.col("model") == S.VECTOR_MODEL) & F.col("embedding").isNotNull()
                     & (F.size("embedding") == S.VECTOR_DIM) & ~is_zero_vector(F.col("embedding")))
@@ -203,7 +205,7 @@ def _valid_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vectors nearest to one question vector (the first valid question)."""
-    first = (_valid_questions(spark, data_dir).orderBy("request_id").select("embedding")
+    first = (valid_question_vectors(spark, data_dir).orderBy("request_id").select("embedding")
              .limit(1).collect())
     corpus = usable_table_vectors(spark, data_dir)
     if not first:
@@ -216,7 +218,7 @@ def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest stored vectors for every valid question vector."""
     return retrieval.nearest_neighbors(
-        _valid_questions(spark, data_dir), usable_table_vectors(spark, data_dir),
+        valid_question_vectors(spark, data_dir), usable_table_vectors(spark, data_dir),
         S.HITS_PER_QUESTION, query_key="request_id", corpus_key="doc_id", dim=S.VECTOR_DIM)
 
 
@@ -233,7 +235,7 @@ def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def ann_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate nearest stored vectors for every valid question, probing a few cells."""
     return ivf.ann_join(
-        _valid_questions(spark, data_dir), usable_table_vectors(spark, data_dir),
+        valid_question_vectors(spark, data_dir), usable_table_vectors(spark, data_dir),
         _cells(spark, data_dir), S.HITS_PER_QUESTION, query_key="request_id",
         corpus_key="doc_id", dim=S.VECTOR_DIM, probes=S.IVF_PROBES,
         min_candidates=S.IVF_MIN_CANDIDATES)

@@ -151,7 +151,7 @@ def test_block_plan_on_stored_vectors_matches_broadcast_plan(spark, data_root):
     from tablescout.plans import retrieval_jobs
 
     data_dir = os.path.join(data_root, "sf0.01")
-    queries = retrieval_jobs._valid_questions(spark, data_dir)
+    queries = retrieval_jobs.valid_question_vectors(spark, data_dir)
     corpus = retrieval_jobs.usable_table_vectors(spark, data_dir)
     broadcast = retrieval.nearest_neighbors(queries, corpus, 8, query_key="request_id",
                                             corpus_key="doc_id", dim=384)
