@@ -77,13 +77,24 @@ def word_count(text: Column) -> Column:
     return F.size(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
 
 
-def render_markdown(text: Column) -> Column:
+def escape_html(text: Column) -> Column:
+    """Escape ``&``, ``<``, ``>`` and ``"`` so text shows literally inside HTML."""
+    out = F.replace(text, F.lit("&"), F.lit("&amp;"))
+    out = F.replace(out, F.lit("<"), F.lit("&lt;"))
+    out = F.replace(out, F.lit(">"), F.lit("&gt;"))
+    return F.replace(out, F.lit('"'), F.lit("&quot;"))
+
+
+def render_markdown(text: Column, escape: bool = False) -> Column:
     """Chat-page HTML of a model answer, with five replacements in order.
 
     Fenced ``sql`` blocks (any case), other fences, inline code, single-line bold, then line
-    breaks. Later steps also rewrite the inside of code blocks, and nothing is escaped.
+    breaks. Later steps also rewrite the inside of code blocks. With ``escape`` the answer is
+    HTML-escaped first, so model output cannot inject markup; by default it is not, which is
+    how the chat page shows answers.
     """
-    out = F.regexp_replace(text, r"(?s)```(?i:sql)(.*?)```", "<pre><code>$1</code></pre>")
+    source = escape_html(text) if escape else text
+    out = F.regexp_replace(source, r"(?s)```(?i:sql)(.*?)```", "<pre><code>$1</code></pre>")
     out = F.regexp_replace(out, r"(?s)```(.*?)```", "<pre><code>$1</code></pre>")
     out = F.regexp_replace(out, r"`([^`]+)`", "<code>$1</code>")
     out = F.regexp_replace(out, r"\*\*([^\n\r\x{2028}\x{2029}]+?)\*\*", "<strong>$1</strong>")

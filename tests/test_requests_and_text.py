@@ -120,3 +120,37 @@ def test_envelopes_and_citations(spark):
     assert env[4]["status"] == 500 and env[4]["error"]
     cites = {r["request_id"]: r["citation"] for r in responses.source_citations(contexts).collect()}
     assert cites == {1: "A.T, B.U", 3: None, 4: None}
+
+
+def test_rendering_can_escape_model_output(spark):
+    df = spark.createDataFrame([("**<b>** & `x<y`",)], "t string")
+    html = df.select(render_markdown(F.col("t"), escape=True)).first()[0]
+    assert html == "<strong>&lt;b&gt;</strong> &amp; <code>x&lt;y</code>"
+
+
+def test_response_json_bodies(spark):
+    env = spark.createDataFrame(
+        [(1, 200, "ans", ["A.T"], None), (2, 400, None, None, "Empty message")],
+        "request_id bigint, status int, response string, tables_used array<string>, "
+        "error string")
+    bodies = {r["request_id"]: json.loads(r["body"])
+              for r in responses.response_json(env).collect()}
+    assert bodies == {1: {"response": "ans", "tables_used": ["A.T"]},
+                      2: {"error": "Empty message"}}
+
+
+def test_append_turns_continues_numbering(spark):
+    transcript = spark.createDataFrame(
+        [("s1", 0, "user", "q0", 10), ("s1", 1, "assistant", "a0", 10)],
+        "session_id string, turn bigint, role string, content string, request_id bigint")
+    accepted = spark.createDataFrame(
+        [("s1", "2026-01-02 00:00:00", 12, "q2", 500, None),
+         ("s1", "2026-01-01 00:00:00", 11, "q1", 200, "a1"),
+         ("s2", "2026-01-01 00:00:00", 20, "p", 200, "r")],
+        "session_id string, received_at string, request_id bigint, message string, "
+        "status int, response string").withColumn("received_at", F.to_timestamp("received_at"))
+    rows = sorted(tuple(r) for r in responses.append_turns(transcript, accepted).collect())
+    assert rows == [("s1", 0, "user", "q0", 10), ("s1", 1, "assistant", "a0", 10),
+                    ("s1", 2, "user", "q1", 11), ("s1", 3, "assistant", "a1", 11),
+                    ("s1", 4, "user", "q2", 12),
+                    ("s2", 0, "user", "p", 20), ("s2", 1, "assistant", "r", 20)]
