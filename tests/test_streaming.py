@@ -132,3 +132,33 @@ def test_stream_intake_across_batches_and_restart(spark, data_root, data_set):
                   .join(parsed, "request_id")
                   .select("request_id", "received_at", "message", "valid", "error").collect())
     assert got == want
+
+
+def test_stream_answers_equal_batch_answers(spark, data_root):
+    from tablescout.operators.generation import offline_factory
+    from tablescout.plans import retrieval_jobs
+    from tablescout.streaming.answers import stream_answers
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    path = os.path.join(data_dir, "chat_requests.parquet")
+    folder, staged = split_by_arrival(path, 3)
+    schema = spark.read.parquet(path).schema
+    corpus = retrieval_jobs.catalog_corpus(spark, data_dir)
+    sink, ckpt = tempfile.mkdtemp(prefix="answers-out-"), tempfile.mkdtemp(prefix="answers-ck-")
+
+    def run_once():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .parquet(folder))
+        stream_answers(stream, corpus, offline_factory, sink, ckpt).awaitTermination()
+
+    release(folder, staged[:1])
+    run_once()
+    release(folder, staged[1:])
+    run_once()
+    cols = ["request_id", "status", "response", "tables_used", "error"]
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select(*cols).collect())
+    keys = [r[0] for r in got]
+    assert len(keys) == len(set(keys))
+    want = sorted(tuple(r) for r in retrieval_jobs.answer_questions(spark, data_dir)
+                  .select(*cols).collect())
+    assert got == want
