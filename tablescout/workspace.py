@@ -50,13 +50,18 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Operators that run Python on executors (Arrow scoring, model calls, stateful streams)
-    call this first. It zips the installed package and adds it with ``addPyFile``, as
-    ``--py-files`` would, so executors import the same code as the driver.
+    call this first. When the application was started with the package in ``--py-files``
+    nothing is done; otherwise the installed package is zipped on the driver and added with
+    ``addPyFile``, so executors import the same code as the driver.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    shipped = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if "tablescout" in shipped:
+        _SHIPPED.add(app)
+        return
     import os
     import zipfile
 
