@@ -81,7 +81,7 @@ def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extract as a headed CSV folder and return the rows read back as text."""
     path = new_run_dir(spark, "catalog-csv")
     csv_files.write_catalog_csv(catalog_jobs.catalog_extract(spark, data_dir), path)
-    rows, _ = csv_files.parse_lines(csv_files.lines_from_files(spark, path), na_tokens=[""])
+    rows, _ = csv_files.read_catalog_csv(spark, path, na_tokens=[""])
     return rows.select(*[c.lower() for c in csv_files.CATALOG_FIELDS])
 
 
@@ -149,5 +149,5 @@ def build_knowledge_base(spark: SparkSession, csv_path: str, root: str,
     with too many fields, fails on a missing required column or a repeated document id,
     publishes a new collection version, runs the verification probe and reports counts.
     """
-    rows, _ = csv_files.parse_lines(csv_files.lines_from_files(spark, csv_path))
+    rows, _ = csv_files.read_catalog_csv(spark, csv_path)
     return publish_documents(loaded_documents(rows), root, name)
