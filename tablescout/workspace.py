@@ -11,8 +11,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import tablescout
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -43,36 +46,10 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Let Python workers run this package's functions without having it installed.
 
-    Operators that run Python on executors (Arrow scoring, model calls, stateful streams)
-    call this first. When the application was started with the package in ``--py-files``
-    nothing is done; otherwise the installed package is zipped on the driver and added with
-    ``addPyFile``, so executors import the same code as the driver.
+    The package's functions are pickled by value, together with the module-level names they
+    use, so no file has to reach the executors. Calling it again changes nothing.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    shipped = sc.getConf().get("spark.submit.pyFiles", "") or ""
-    if "tablescout" in shipped:
-        _SHIPPED.add(app)
-        return
-    import os
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="tablescout-py-"), "tablescout.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, root))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    cloudpickle.register_pickle_by_value(tablescout)
