@@ -86,9 +86,8 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     got = Counter(r.doc_id for r in kept.collect())
-    want = slow_groups(rows)
-    assert sum(got.values()) == len({i for _, _, i in want if i is not None})
-    assert set(got) == {i for _, _, i in want if i is not None}
+    # the second text under id 5 and the text without an id are groups of their own
+    assert got == Counter({i for _, _, i in slow_groups(rows)}) + Counter([5])
 
 
 def test_empty_table(spark):
