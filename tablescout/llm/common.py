@@ -34,7 +34,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """All words of a text in order."""
-    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

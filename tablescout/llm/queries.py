@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.llm import simhash
+from tablescout.llm import mixing, quality, secret_scan, simhash
 from tablescout.sources.tables import read_table
 
 
@@ -15,3 +15,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality counts of every document, and whether the quality rules keep it."""
+    rows = quality.judged(read_table(spark, data_dir, "documents"),
+                          read_table(spark, data_dir, "labels"), carried=("doc_id",))
+    return rows.select("doc.doc_id", "counts.*", "kept")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: counts of each pattern and all spans as kind:start:end."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", kinds[span["kind"]], span["start"], span["stop"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda span: span["kind"] < len(secret_scan.PATTERNS))
+    return found.select("doc_id", *(count(k).alias(f"n_{secret_scan.KINDS[k]}") for k in range(3)),
+                        F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes, in the order of first use."""
+    rows = mixing.positions(mixing.mix_plan(read_table(spark, data_dir, "documents")))
+    return rows.select("doc_id", "size", "source_size", "target",
+                       (F.col("times") * F.col("size")).alias("taken"), "positions") \
+        .orderBy(F.col("positions")[0].asc_nulls_last())
