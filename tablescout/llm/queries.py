@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.llm import mixing, quality, secret_scan, simhash
+from tablescout.llm import byte_bpe, fingerprints, mixing, quality, secret_scan, simhash
+from tablescout.llm.common import let
 from tablescout.sources.tables import read_table
 
 
@@ -43,3 +46,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target",
                        (F.col("times") * F.col("size")).alias("taken"), "positions") \
         .orderBy(F.col("positions")[0].asc_nulls_last())
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to.
+
+    ``ranks`` is a rank file; by default the multilingual one in the folder TOKENIZER_DIR.
+    """
+    bpe = byte_bpe.ByteBpe(spark, ranks or os.path.join(
+        os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = bpe.encoded(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digests = let(F.col("ids"), lambda ids: F.struct(
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(ids), 256).alias("decoded_sha256")))
+    return encoded.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
+
+
+def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to that of an edited text and of the next
+    document."""
+    return fingerprints.edit_resistance(read_table(spark, data_dir, "documents"))
