@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablescout.llm.common import let, stored, text_or_empty
 
 #: The split pattern of the rank files, with Unicode white space written as Java names it.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
+PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\p{IsWhite_Space}\p{L}\p{N}]++"
            r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 NO_RANK = 2**31 - 1
 
@@ -34,67 +34,52 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame, key: str, value: str, buckets: int) -> DataFrame:
-    """One row with a hash table: an array of buckets, each with its keys and values.
+    """One row with a hash table: an array of small maps.
 
     Looking a key up in a Spark map scans all its keys; here it scans one short bucket.
     """
-    spark = rows.sparkSession
     filled = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")).agg(
-        F.collect_list(F.struct(F.col(key).alias("key"), F.col(value).alias("value")))
-        .alias("entries"))
-    return (spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+        F.map_from_entries(F.collect_list(F.struct(key, value))).alias("entries"))
+    return (rows.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
             .join(filled, "bucket", "left")
-            .select("bucket", F.col("entries.key").alias("keys"),
-                    F.col("entries.value").alias("values"))
-            .agg(F.sort_array(F.collect_list(F.struct("bucket", "keys", "values"))).alias("table")))
+            .agg(F.array_sort(F.collect_list(F.struct("bucket", "entries")),
+                              lambda a, b: a["bucket"] - b["bucket"])["entries"]))
 
 
 def look_up(table: Column, key: Column, buckets: int) -> Column:
     """The key's value in a table made by :func:`lookup_table`, or null."""
-    bucket = table[F.pmod(F.hash(key), F.lit(buckets))]
-    return F.get(bucket["values"], F.array_position(bucket["keys"], key).cast("int") - 1)
+    return table[F.pmod(F.hash(key), F.lit(buckets))][key]
 
 
 def merged_ids(piece: Column, ranks: Column, buckets: int) -> Column:
     """The token ids of one binary piece.
 
-    The state of the fold is the parts and, for each part but the last, the rank of it joined
-    with the next. A step merges the leftmost pair of the lowest rank and looks up the two pairs
-    that this changes. Its time grows with the square of the piece's length.
+    The fold's state is the list of neighbouring parts, each pair with the rank of its joined
+    bytes and its places in the piece. A step merges the leftmost pair of the lowest rank, which
+    changes the pair before it and the one after it. The time grows with the square of the
+    piece's length.
     """
-    rank = lambda part: F.coalesce(look_up(ranks, part, buckets), F.lit(NO_RANK))
-
-    def step(state: Column, _: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
-        lowest = F.array_min(pairs)
-
-        def merge(i: Column) -> Column:
-            """``i`` is the pair's place, from 1 on."""
-            whole = F.concat(parts[i - 1], parts[i])
-            left = F.when(i > 1, F.array(rank(F.concat(parts[i - 2], whole)))).otherwise(
-                F.array().cast("array<int>"))
-            right = F.when(i + 1 < F.size(parts), F.array(rank(F.concat(whole, parts[i + 1])))) \
-                .otherwise(F.array().cast("array<int>"))
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), i - 1), F.array(whole),
-                         F.slice(parts, i + 2, F.size(parts))).alias("parts"),
-                F.concat(F.slice(pairs, F.lit(1), F.greatest(i - 2, F.lit(0))), left, right,
-                         F.slice(pairs, i + 2, F.size(parts))).alias("pairs"))
-
-        return F.when(F.coalesce(lowest, F.lit(NO_RANK)) == NO_RANK, state).otherwise(
-            let(F.array_position(pairs, lowest).cast("int"), merge))
-
-    def fold(parts: Column) -> Column:
-        pairs = F.transform(F.slice(parts, 2, F.size(parts)),
-                            lambda part, i: rank(F.concat(parts[i], part)))
-        start = F.struct(parts.alias("parts"), pairs.alias("pairs"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step,
-                           lambda state: F.transform(state["parts"], rank))
-
-    size = F.length(piece)
-    single = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(piece, i, F.lit(1)))
+    part_id = lambda start, stop: look_up(
+        ranks, F.substring(piece, start + 1, stop - start), buckets)
+    pair = lambda start, middle, stop: F.struct(
+        F.coalesce(part_id(start, stop), F.lit(NO_RANK)).alias("rank"), start.alias("start"),
+        middle.alias("middle"), stop.alias("stop"))
+
+    def merge(pairs: Column, low: Column) -> Column:
+        return F.transform(F.array_remove(pairs, low), lambda other: F.when(
+            other["stop"] == low["middle"], pair(other["start"], other["middle"], low["stop"]))
+            .when(other["start"] == low["middle"], pair(low["start"], other["middle"], other["stop"]))
+            .otherwise(other))
+
+    step = lambda pairs, _: let(F.array_min(pairs), lambda low: F.when(
+        low["rank"] < NO_RANK, merge(pairs, low)).otherwise(pairs))
+    ids = lambda pairs: F.concat(
+        F.array(part_id(pairs[0]["start"], pairs[0]["middle"])),
+        F.transform(pairs, lambda last: part_id(last["middle"], last["stop"])))
+    steps = F.sequence(F.lit(1), F.length(piece) - 1)
+    folded = F.aggregate(steps, F.transform(steps, lambda i: pair(i - 1, i, i + 1)), step, ids)
     return let(look_up(ranks, piece, buckets), lambda whole: F.when(
-        whole.isNotNull(), F.array(whole)).otherwise(let(single, fold)))
+        whole.isNotNull(), F.array(whole)).otherwise(folded))
 
 
 def constant(rows: DataFrame) -> Column:
@@ -118,9 +103,9 @@ class ByteBpe:
     """
 
     BUCKETS = 1 << 14
-    WORD_BUCKETS = 1 << 16
+    WORD_BUCKETS = 1 << 18
 
-    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 250_000):
+    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 1_000_000):
         self.dictionary_words = dictionary_words
         vocabulary = read_ranks(spark, path)
         self.ranks = constant(lookup_table(vocabulary, "piece", "id", self.BUCKETS))
