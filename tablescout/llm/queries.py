@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.llm import byte_bpe, fingerprints, mixing, quality, secret_scan, simhash
+from tablescout.llm import (
+    byte_bpe,
+    context_mixing,
+    fingerprints,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    url_filters,
+)
 from tablescout.llm.common import let
 from tablescout.sources.tables import read_table
 
@@ -67,3 +76,25 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and its likeness to that of an edited text and of the next
     document."""
     return fingerprints.edit_resistance(read_table(spark, data_dir, "documents"))
+
+
+#: Hosts to block and to allow, with all subdomains, as (host, path prefix, verdict).
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Words typical of adult, gambling, pharmacy, advertising and spam hosts.
+UNWANTED_WORDS = ["adult", "ads", "bet", "bets", "betting", "casino", "escort", "pills", "poker",
+                  "porn", "sex", "slots", "spam", "torrent", "track", "tracker", "viagra", "xxx"]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, matching rule and verdict of every page's URL. The pages' own texts teach the
+    words that host names are made of."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_filters.judge_urls(pages, URL_RULES, UNWANTED_WORDS,
+                                  pages.select(F.col("html").alias("text")))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; one in seven is held out of the training."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return context_mixing.score_documents(read_table(spark, data_dir, "documents"), part == 2)
