@@ -11,6 +11,7 @@ from tablescout.llm import (
     byte_bpe,
     context_mixing,
     fingerprints,
+    licenses,
     mixing,
     quality,
     secret_scan,
@@ -98,3 +99,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document; one in seven is held out of the training."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     return context_mixing.score_documents(read_table(spark, data_dir, "documents"), part == 2)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document, with the word at which each starts."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))

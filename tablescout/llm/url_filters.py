@@ -43,7 +43,7 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     found = [F.when(((host == name) | host.endswith("." + name)) & path.startswith(start), F.struct(
         F.lit(name + start).alias("rule"), F.lit(verdict).alias("verdict")))
         for name, start, verdict in ordered]
-    return F.coalesce(*found)
+    return F.coalesce(F.lit(None).cast("struct<rule:string,verdict:string>"), *found)
 
 
 def segmented(name: str, words: dict[str, float], unknown: float) -> list[str]:
