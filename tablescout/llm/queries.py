@@ -14,6 +14,7 @@ from tablescout.llm import (
     licenses,
     mixing,
     quality,
+    repeated_passages,
     secret_scan,
     simhash,
     url_filters,
@@ -55,7 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = mixing.positions(mixing.mix_plan(read_table(spark, data_dir, "documents")))
     return rows.select("doc_id", "size", "source_size", "target",
                        (F.col("times") * F.col("size")).alias("taken"), "positions") \
-        .orderBy(F.col("positions")[0].asc_nulls_last())
+        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
@@ -104,3 +105,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in every document, with the word at which each starts."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages that earlier ones have."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
