@@ -54,9 +54,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, in the order of first use."""
     rows = mixing.positions(mixing.mix_plan(read_table(spark, data_dir, "documents")))
+    # the mix leaves some documents out; their ids spread them over the sort's tasks
     return rows.select("doc_id", "size", "source_size", "target",
                        (F.col("times") * F.col("size")).alias("taken"), "positions") \
-        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
