@@ -7,19 +7,39 @@ only when they are strings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HISTORY_TYPE = "array<struct<role:string,content:string>>"
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let JSON objects repeat a key (the last one counts) in expressions that are put into a
+    DataFrame meanwhile. The session's own setting is restored afterwards."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def decode_body(body: Column) -> Column:
     """Struct ``(parse_status, message, history)`` for a request body text.
 
     ``parse_status`` is ``malformed`` (not a JSON object, or a history that is not an array),
     ``bad_message`` (a message that is not a string, null included) or ``ok``.
     """
-    v = F.try_parse_json(body)
+    # the parser stops after one value; inside brackets, whatever follows it is an error or a
+    # second element
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    single = F.variant_get(parsed, "$[1]", "variant").isNull()
+    v = F.when(single, F.variant_get(parsed, "$[0]", "variant"))
     vtype = F.schema_of_variant(v)
     msg = F.variant_get(v, "$.message", "variant")
     hist = F.variant_get(v, "$.history", "variant")

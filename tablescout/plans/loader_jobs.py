@@ -81,7 +81,7 @@ def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extract as a headed CSV folder and return the rows read back as text."""
     path = new_run_dir(spark, "catalog-csv")
     csv_files.write_catalog_csv(catalog_jobs.catalog_extract(spark, data_dir), path)
-    rows, _ = csv_files.read_catalog_csv(spark, path, na_tokens=[""])
+    rows, _ = csv_files.read_catalog_csv(spark, path, na_tokens=[""], crlf=False)
     return rows.select(*[c.lower() for c in csv_files.CATALOG_FIELDS])
 
 

@@ -39,10 +39,15 @@ class Dictionary:
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` as a stream; new files matching the name are
-    picked up as they appear. The schema is taken from the table as it is now."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` as a stream. The table may be one file or a folder of
+    part files, to which new ones may be added. The schema is taken from the table as it is now.
+    """
+    table = read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    file = table.select("_metadata.file_name").first()
+    folder = data_dir.rstrip("/")
+    if file and file[0] == f"{name}.parquet":  # a stream reads folders, so filter this one's
+        return reader.option("pathGlobFilter", file[0]).parquet(folder)
+    return reader.parquet(f"{folder}/{name}.parquet")

@@ -6,8 +6,8 @@ arrival time), bounded by the conversation's length. A message's window holds th
 ``n`` messages of its conversation, by turn, that had arrived when it did, at or before its
 turn and not hidden by a reset that had also arrived. Repeated deliveries count once, a late
 message is missing from windows emitted before it arrived, and when nothing is late the
-result equals the batch ``history_windows``. State expires ``retention`` after a
-conversation's last message, measured by the arrival-time watermark.
+result equals the batch ``history_windows``. State does not expire, so a conversation may go on
+after any pause; keep it in the RocksDB state store, which does not need it to fit in memory.
 """
 
 from __future__ import annotations
@@ -42,12 +42,9 @@ def _windows(known: pd.DataFrame, new_users: pd.DataFrame, n: int) -> list:
     return out
 
 
-def _update(n: int, retention_ms: int):
+def _update(n: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState):
         (conv_id,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
         if state.exists:
             turns, roles, contents, resets, arrived = state.get
             known = pd.DataFrame({"turn": list(turns), "role": list(roles),
@@ -70,21 +67,16 @@ def _update(n: int, retention_ms: int):
         state.update((known["turn"].tolist(), known["role"].tolist(),
                       known["content"].tolist(), known["reset"].astype(bool).tolist(),
                       known["arrived"].astype("int64").tolist()))
-        state.setTimeoutTimestamp(int(known["arrived"].max()) // 1000 + retention_ms)
     return update
 
 
-def stream_history(messages: DataFrame, n: int = 10, retention: str = "7 days",
-                   retention_ms: int = 7 * 24 * 3600 * 1000) -> DataFrame:
+def stream_history(messages: DataFrame, n: int = 10) -> DataFrame:
     """Streaming ``conv_id, turn, history`` from a stream of transcript messages.
 
-    ``messages`` has ``conv_id, turn, role, content, reset, received_at``; ``retention``
-    (as a watermark delay) and ``retention_ms`` bound how long an idle conversation's
-    state is kept.
+    ``messages`` has ``conv_id, turn, role, content, reset, received_at``.
     """
     ship_package(messages.sparkSession)
     return (messages.select("conv_id", "turn", "role", "content", "reset", "received_at")
-            .withWatermark("received_at", retention)
             .groupBy("conv_id")
-            .applyInPandasWithState(_update(n, retention_ms), HISTORY_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+            .applyInPandasWithState(_update(n), HISTORY_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from tablescout.sources.tables import read_table_stream
 import os
 import tempfile
 import time
@@ -162,3 +164,48 @@ def test_stream_answers_equal_batch_answers(spark, data_root):
     want = sorted(tuple(r) for r in retrieval_jobs.answer_questions(spark, data_dir)
                   .select(*cols).collect())
     assert got == want
+
+
+def _files(spark, folder, batches, schema):
+    """Each batch as one more part file of the table, in order of arrival."""
+    for i, rows in enumerate(batches):
+        path = f"{folder}/part-{i:04d}.parquet"
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def _drain(stream, tmp_path):
+    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "sink"))
+             .option("checkpointLocation", str(tmp_path / "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return stream.sparkSession.read.parquet(str(tmp_path / "sink"))
+
+
+def test_retry_after_ten_days_adds_no_row(spark, tmp_path):
+    """Made-up requests in a table of part files; the last file holds older rows."""
+    day = lambda d: dt.datetime(2026, 1, d)
+    body = '{"message": "first", "message": "How many?"}'
+    batches = [[(1, "s", day(5), body)], [(1, "s", day(15), body)],
+               [(2, "s", day(1), '{"message": "old"}'), (3, "s", day(1), '{"message": "x"} junk')]]
+    (tmp_path / "chat_requests.parquet").mkdir()
+    _files(spark, tmp_path / "chat_requests.parquet", batches,
+           "request_id long, session_id string, received_at timestamp, body string")
+    requests = read_table_stream(spark, str(tmp_path), "chat_requests", max_files_per_trigger=1)
+    got = _drain(stream_request_intake(requests), tmp_path).collect()
+    assert sorted((r.request_id, r.message, r.valid) for r in got if r.valid) == [
+        (1, "How many?", True), (2, "old", True)]
+    assert [r.request_id for r in got if not r.valid] == [3]
+
+
+def test_conversation_goes_on_after_22_days(spark, tmp_path):
+    at = lambda d: dt.datetime(2026, 1, d)
+    batches = [[(1, 0, "user", "a", False, at(1))], [(2, 0, "user", "b", False, at(22))],
+               [(1, 1, "user", "c", False, at(23))]]
+    (tmp_path / "chat_messages.parquet").mkdir()
+    _files(spark, tmp_path / "chat_messages.parquet", batches,
+           "conv_id long, turn long, role string, content string, reset boolean, received_at timestamp")
+    messages = read_table_stream(spark, str(tmp_path), "chat_messages", max_files_per_trigger=1)
+    got = _drain(stream_history(messages), tmp_path).collect()
+    history = {(r.conv_id, r.turn): [m.content for m in r.history] for r in got}
+    assert history == {(1, 0): ["a"], (2, 0): ["b"], (1, 1): ["a", "c"]}
