@@ -4,24 +4,29 @@ A passage is a byte string of a given length. Every passage that also starts in
 a smaller id is marked, and the bytes under any mark are removed, so a document keeps only what no
 earlier one says at that length.
 
-Passages are compared by 64-bit hashes of their bytes. Most text is unique, so a first pass finds
-out which anchors recur: of all short strings inside a passage, the one with the least hash is its
-anchor, and equal passages have equal anchors. Only passages whose anchor occurs in more than one
-document are compared one by one.
+Passages are compared by 64-bit hashes of their bytes. Two steps keep their number down. Of
+documents with equal texts only the first takes part, as all others lose everything. And a first
+pass finds out which anchors recur: of all short strings inside a passage, the one with the least
+hash is its anchor, and equal passages have equal anchors. Only passages whose anchor occurs in
+more than one text are compared one by one.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescout.llm.common import prepare_workers, stored, text_or_empty
 
 ANCHOR = 24
+#: Bits of the filter that tells workers which anchors recur. Anchors that share a bit with one
+#: that does only cost time.
+FILTER_BITS = 27
 #: Odd multipliers that join the hashes of two neighbouring strings of 1, 2, 4, ... bytes.
 FACTORS = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BYTES = np.random.default_rng(8).integers(0, 2**64, 256, dtype=np.uint64)
@@ -55,6 +60,12 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
         if width > size else least
 
 
+def filter_places(data: np.ndarray, length: int) -> np.ndarray:
+    """Where each passage's anchor stands in the filter. Least hashes are small numbers, so they
+    are spread anew."""
+    return anchors(data, length) * FACTORS[0] >> np.uint64(64 - FILTER_BITS)
+
+
 def kept_bytes(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int]:
     """The text without the passages that start at ``starts``, and the number of gaps."""
     change = np.zeros(len(text) + 1, dtype=np.int64)
@@ -65,6 +76,27 @@ def kept_bytes(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int
     return np.frombuffer(text, dtype=np.uint8)[~gone].tobytes(), spans
 
 
+def recurring(texts: DataFrame, length: int) -> np.ndarray:
+    """A filter of fixed size with a bit set for every anchor that more than one text has."""
+
+    @F.arrow_udf("array<int>")
+    def places(values: pa.Array) -> pa.Array:
+        return pa.array([np.unique(filter_places(np.frombuffer(text.as_py(), dtype=np.uint8), length))
+                         .astype(np.int32) for text in values], pa.list_(pa.int32()))
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"places": [np.sort(batch["place"].to_numpy()).astype("<i4").tobytes()]})
+
+    seen = np.zeros(1 << FILTER_BITS, dtype=bool)
+    repeated = (texts.select(F.hash("text_key").alias("key"), F.explode(places("text")).alias("place"))
+                .groupBy("place").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                .where("low < high").select("place").mapInPandas(packed, "places binary"))
+    for row in repeated.toLocalIterator():
+        seen[np.frombuffer(row["places"], dtype="<i4")] = True
+    return np.packbits(seen)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """Every document without the passages of ``length`` bytes that an earlier one has.
 
@@ -75,54 +107,51 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     row without an id neither loses passages nor counts as earlier.
     """
     prepare_workers(docs)
-    rows = stored(docs.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"),
-        text_or_empty().cast("binary").alias("text")), "passages")
+    text = text_or_empty()
+    key = F.xxhash64(text)
+    firsts = stored(docs.where((F.octet_length(text) >= length) & F.col("doc_id").isNotNull())
+                    .select("doc_id", key.alias("text_key")).groupBy("text_key")
+                    .agg(F.min("doc_id").alias("first_id")), "passages")
+    rows = docs.select("doc_id", key.alias("text_key"), text.cast("binary").alias("text"))
     long_enough = rows.where((F.length("text") >= length) & F.col("doc_id").isNotNull())
-
-    @F.arrow_udf("array<long>")
-    def anchor_hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(anchors(np.frombuffer(text.as_py(), dtype=np.uint8), length))
-                         .view(np.int64) for text in texts], pa.list_(pa.int64()))
-
-    seen = stored(long_enough.select("row", "doc_id", F.explode(anchor_hashes("text")).alias("anchor")),
-                  "passages")
-    shared = seen.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeated = (seen.join(shared.where("low < high"), "anchor").groupBy("row")
-                .agg(F.collect_list("anchor").alias("anchors")))
+    shared = docs.sparkSession.sparkContext.broadcast(recurring(long_enough, length))
 
     @F.arrow_udf("array<struct<start:int,passage:long>>")
-    def passages(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    def passages(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("passage", pa.int64())]))
-        ends, starts, hashes = [0], [], []
-        for text, known in zip(texts, wanted):
-            data = np.frombuffer(text.as_py(), dtype=np.uint8)
-            at = np.flatnonzero(np.isin(anchors(data, length).view(np.int64), known.values.to_numpy()))
+        ends, starts, hashes = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for value in texts:
+            data = np.frombuffer(value.as_py(), dtype=np.uint8)
+            place = filter_places(data, length)
+            bit = shared.value[place >> np.uint64(3)] >> (7 - (place & np.uint64(7)).astype(np.uint8))
+            at = np.flatnonzero(bit & 1)
             starts.append(at.astype(np.int32))
             hashes.append(substring_hashes(data, length)[at].view(np.int64))
             ends.append(ends[-1] + len(at))
         values = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(starts or [np.zeros(0, np.int32)])),
-             pa.array(np.concatenate(hashes or [np.zeros(0, np.int64)]))], ["start", "passage"])
+            [pa.array(np.concatenate(starts)), pa.array(np.concatenate(hashes))], ["start", "passage"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values).cast(kind)
 
-    found = stored(long_enough.join(repeated, "row").select(
-        "row", "doc_id", F.explode(passages("text", "anchors")).alias("at"))
-        .select("row", "doc_id", "at.*"), "passages")
-    first = (found.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("passage", "first"))
-    marks = (found.join(first, "passage").where("doc_id > first").groupBy("row")
-             .agg(F.collect_list("start").alias("starts")))
+    # both uses of the joined rows are written alike, so Spark shuffles the texts once
+    joined = rows.join(firsts, "text_key", "left")
+    found = joined.where(F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("first_id").isNotNull()
+                         ).select("doc_id", "text_key", F.explode(passages("text")).alias("at")).select(
+        "doc_id", "text_key", "at.*")
+    earliest = F.min("doc_id").over(Window.partitionBy("passage"))
+    marks = (found.withColumn("earliest", earliest).where("doc_id > earliest")
+             .groupBy("text_key").agg(F.collect_set("start").alias("starts")))
 
     @F.arrow_udf("kept binary, n_spans long")
     def without(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        left = [kept_bytes(text.as_py(), at.values.to_numpy(), length) if at.is_valid
-                else (text.as_py(), 0) for text, at in zip(texts, starts)]
+        left = [kept_bytes(value.as_py(), at.values.to_numpy(), length) if at.is_valid
+                else (value.as_py(), 0) for value, at in zip(texts, starts)]
         return pa.StructArray.from_arrays([pa.array([kept for kept, _ in left], pa.binary()), pa.array(
             [spans for _, spans in left], pa.int64())], ["kept", "n_spans"])
 
-    return (rows.join(marks, "row", "left")
-            .select("doc_id", F.length("text").cast("long").alias("n_bytes"),
-                    without("text", "starts").alias("left"))
+    copy = F.col("doc_id") > F.col("first_id")
+    left = F.when(copy, F.struct(F.lit(b"").alias("kept"), F.lit(1).cast("long").alias("n_spans")))
+    return (joined.join(marks, "text_key", "left")
+            .select("doc_id", F.length("text").cast("long").alias("n_bytes"), left.otherwise(
+                without("text", F.when(F.col("doc_id").isNotNull(), F.col("starts")))).alias("left"))
             .select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("left.kept")).alias("n_removed"),
                     "left.n_spans", "left.kept"))
