@@ -13,6 +13,7 @@ from tablescout.operators import documents, ivf, responses, retrieval, vectors
 from tablescout.operators.requests import model_messages as build_messages
 from tablescout.operators.requests import parse_requests as parse_bodies
 from tablescout.operators.requests import validate_questions as validate
+from tablescout.operators.sentence_model import embed_with_model
 from tablescout.plans import catalog_jobs
 from tablescout.plans import settings as S
 from tablescout.sources import collection as store
@@ -258,10 +259,12 @@ def attach_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                       catalog_jobs.table_documents(spark, data_dir))
 
 
-def embed_documents_model(spark: SparkSession, data_dir: str, model) -> DataFrame:
-    """Table documents and valid questions embedded with a caller-supplied sentence model
-    (``tablescout.operators.embedding_model.SentenceModel``): ``kind, key, embedding``."""
-    from tablescout.operators.embedding_model import embed_with_model
+def embed_documents_model(spark: SparkSession, data_dir: str,
+                          model: DataFrame | None = None) -> DataFrame:
+    """Table documents and valid questions embedded with a sentence model: ``kind, key,
+    embedding``. ``model`` has ``piece`` and ``vector``; by default it is the folder's table
+    ``sentence_model``."""
+    model = model if model is not None else read_table(spark, data_dir, "sentence_model")
     docs = catalog_jobs.table_documents(spark, data_dir).select(
         F.lit("document").alias("kind"), F.col("id").alias("key"), F.col("document").alias("text"))
     questions = (validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
