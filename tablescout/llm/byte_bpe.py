@@ -105,7 +105,7 @@ class ByteBpe:
     BUCKETS = 1 << 14
     WORD_BUCKETS = 1 << 18
 
-    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 600_000):
+    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 200_000):
         self.dictionary_words = dictionary_words
         vocabulary = read_ranks(spark, path)
         self.ranks = constant(lookup_table(vocabulary, "piece", "id", self.BUCKETS))
