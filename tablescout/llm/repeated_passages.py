@@ -4,11 +4,13 @@ A passage is a byte string of a given length. Every passage that also starts in
 a smaller id is marked, and the bytes under any mark are removed, so a document keeps only what no
 earlier one says at that length.
 
-Passages are compared by 64-bit hashes of their bytes. Two steps keep their number down. Of
-documents with equal texts only the first takes part, as all others lose everything. And a first
-pass finds out which anchors recur: of all short strings inside a passage, the one with the least
-hash is its anchor, and equal passages have equal anchors. Only passages whose anchor occurs in
-more than one text are compared one by one.
+Passages are compared by 64-bit hashes of their bytes. Several steps keep their number down. Of
+documents with equal texts only the first takes part, as all others lose everything. Of all short
+strings inside a passage, the one with the least hash is its anchor; equal passages have equal
+anchors, and neighbouring passages with one anchor form a run. A first pass finds out which anchors
+recur, and only their runs are compared. A run that an earlier document has is repeated as a whole.
+Passages are compared one by one only in the first copy of a run, and only if its anchor has other
+runs too.
 """
 
 from __future__ import annotations
@@ -60,17 +62,36 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
         if width > size else least
 
 
-def filter_places(data: np.ndarray, length: int) -> np.ndarray:
-    """Where each passage's anchor stands in the filter. Least hashes are small numbers, so they
-    are spread anew."""
-    return anchors(data, length) * FACTORS[0] >> np.uint64(64 - FILTER_BITS)
+def filter_place(anchor: np.ndarray) -> np.ndarray:
+    """Where an anchor stands in the filter. Least hashes are small numbers, so they are spread
+    anew."""
+    return anchor * FACTORS[0] >> np.uint64(64 - FILTER_BITS)
 
 
-def kept_bytes(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int]:
-    """The text without the passages that start at ``starts``, and the number of gaps."""
+def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The runs of neighbouring passages with one anchor: each run's start, number of passages,
+    anchor and a hash of all its passages in order."""
+    least, hashes = anchors(data, length), substring_hashes(data, length)
+    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    counts = np.diff(np.append(starts, len(least)))
+    place = (np.arange(len(least)) - np.repeat(starts, counts)).astype(np.uint64)
+    return starts, counts, least[starts], np.add.reduceat(
+        hashes * (place * np.uint64(2) + np.uint64(1)), starts)
+
+
+def list_array(lengths: list[int], **columns: np.ndarray) -> pa.Array:
+    """Arrow lists of structs, cut from columns that hold all lists' values in a row."""
+    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]).astype(np.int32)
+    values = pa.StructArray.from_arrays([pa.array(column) for column in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(ends), values)
+
+
+def kept_bytes(text: bytes, starts: np.ndarray, counts: np.ndarray, length: int) -> tuple[bytes, int]:
+    """The text without the passages in runs of ``counts`` from ``starts`` on, and the number of
+    gaps."""
     change = np.zeros(len(text) + 1, dtype=np.int64)
     np.add.at(change, starts, 1)
-    np.add.at(change, starts + length, -1)
+    np.add.at(change, starts + counts + (length - 1), -1)
     gone = np.cumsum(change[:-1]) > 0
     spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
     return np.frombuffer(text, dtype=np.uint8)[~gone].tobytes(), spans
@@ -81,7 +102,7 @@ def recurring(texts: DataFrame, length: int) -> np.ndarray:
 
     @F.arrow_udf("array<int>")
     def places(values: pa.Array) -> pa.Array:
-        return pa.array([np.unique(filter_places(np.frombuffer(text.as_py(), dtype=np.uint8), length))
+        return pa.array([np.unique(filter_place(anchors(np.frombuffer(text.as_py(), dtype=np.uint8), length)))
                          .astype(np.int32) for text in values], pa.list_(pa.int32()))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,42 +137,68 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     long_enough = rows.where((F.length("text") >= length) & F.col("doc_id").isNotNull())
     shared = docs.sparkSession.sparkContext.broadcast(recurring(long_enough, length))
 
-    @F.arrow_udf("array<struct<start:int,passage:long>>")
-    def passages(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("passage", pa.int64())]))
-        ends, starts, hashes = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    @F.arrow_udf("array<struct<start:int,passages:int,anchor:long,run:long>>")
+    def shared_runs(texts: pa.Array) -> pa.Array:
+        found, lengths = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)] * 2], []
         for value in texts:
-            data = np.frombuffer(value.as_py(), dtype=np.uint8)
-            place = filter_places(data, length)
+            runs = anchored_runs(np.frombuffer(value.as_py(), dtype=np.uint8), length)
+            place = filter_place(runs[2])
             bit = shared.value[place >> np.uint64(3)] >> (7 - (place & np.uint64(7)).astype(np.uint8))
-            at = np.flatnonzero(bit & 1)
-            starts.append(at.astype(np.int32))
-            hashes.append(substring_hashes(data, length)[at].view(np.int64))
-            ends.append(ends[-1] + len(at))
-        values = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(starts)), pa.array(np.concatenate(hashes))], ["start", "passage"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values).cast(kind)
-
-    # both uses of the joined rows are written alike, so Spark shuffles the texts once
+            found.append([column[(bit & 1) == 1] for column in runs])
+            lengths.append(len(found[-1][0]))
+        start, passages, anchor, run = map(np.concatenate, zip(*found))
+        return list_array(lengths, start=start.astype(np.int32), passages=passages.astype(np.int32),
+                          anchor=anchor.view(np.int64), run=run.view(np.int64))
+
+    @F.arrow_udf("array<struct<start:int,passage:long>>")
+    def single_passages(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        starts, hashes, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
+        for value, own in zip(texts, runs):
+            start, count = (own.values.field(name).to_numpy() for name in ("start", "passages"))
+            at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            starts.append(at)
+            hashes.append(substring_hashes(np.frombuffer(value.as_py(), dtype=np.uint8), length)[at])
+            lengths.append(len(at))
+        return list_array(lengths, start=np.concatenate(starts).astype(np.int32),
+                          passage=np.concatenate(hashes).view(np.int64))
+
+    # every use of the joined rows is written alike, so Spark shuffles the texts once
     joined = rows.join(firsts, "text_key", "left")
-    found = joined.where(F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("first_id").isNotNull()
-                         ).select("doc_id", "text_key", F.explode(passages("text")).alias("at")).select(
-        "doc_id", "text_key", "at.*")
-    earliest = F.min("doc_id").over(Window.partitionBy("passage"))
-    marks = (found.withColumn("earliest", earliest).where("doc_id > earliest")
-             .groupBy("text_key").agg(F.collect_set("start").alias("starts")))
+    first = F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("first_id").isNotNull()
+    same_anchor = Window.partitionBy("anchor")
+    compared = (joined.where(first).select("doc_id", "text_key", F.explode(shared_runs("text")).alias("at"))
+                .select("doc_id", "text_key", "at.*")
+                .withColumn("mixed", F.min("run").over(same_anchor) < F.max("run").over(same_anchor))
+                .withColumn("repeated", F.col("doc_id") > F.min("doc_id").over(
+                    Window.partitionBy("anchor", "run")))
+                .where("repeated OR mixed").groupBy("text_key")
+                .agg(F.collect_set(F.struct("start", "passages", "repeated")).alias("runs")))
+    texts = joined.join(compared, "text_key", "left")
+    unsure = F.filter("runs", lambda run: ~run["repeated"])
+    marks = (texts.where(first & (F.size(unsure) > 0))
+             .select("doc_id", "text_key", F.explode(single_passages("text", unsure)).alias("at"))
+             .select("doc_id", "text_key", "at.*")
+             .withColumn("earliest", F.min("doc_id").over(Window.partitionBy("passage")))
+             .where("doc_id > earliest").groupBy("text_key")
+             .agg(F.collect_set(F.struct("start", F.lit(1).alias("passages"))).alias("singles")))
 
     @F.arrow_udf("kept binary, n_spans long")
-    def without(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        left = [kept_bytes(value.as_py(), at.values.to_numpy(), length) if at.is_valid
-                else (value.as_py(), 0) for value, at in zip(texts, starts)]
+    def without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        left = [kept_bytes(value.as_py(), runs.values.field("start").to_numpy(),
+                           runs.values.field("passages").to_numpy(), length) if len(runs)
+                else (value.as_py(), 0) for value, runs in zip(texts, repeated)]
         return pa.StructArray.from_arrays([pa.array([kept for kept, _ in left], pa.binary()), pa.array(
             [spans for _, spans in left], pa.int64())], ["kept", "n_spans"])
 
+    none = F.array().cast("array<struct<start:int,passages:int>>")
+    whole = F.transform(F.filter("runs", lambda run: run["repeated"]),
+                        lambda run: F.struct(run["start"].alias("start"), run["passages"].alias("passages")))
+    repeated = F.when(F.col("doc_id").isNotNull(), F.concat(
+        F.coalesce(whole, none), F.coalesce("singles", none))).otherwise(none)
     copy = F.col("doc_id") > F.col("first_id")
     left = F.when(copy, F.struct(F.lit(b"").alias("kept"), F.lit(1).cast("long").alias("n_spans")))
-    return (joined.join(marks, "text_key", "left")
-            .select("doc_id", F.length("text").cast("long").alias("n_bytes"), left.otherwise(
-                without("text", F.when(F.col("doc_id").isNotNull(), F.col("starts")))).alias("left"))
+    return (texts.join(marks, "text_key", "left")
+            .select("doc_id", F.length("text").cast("long").alias("n_bytes"),
+                    left.otherwise(without("text", repeated)).alias("left"))
             .select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("left.kept")).alias("n_removed"),
                     "left.n_spans", "left.kept"))
