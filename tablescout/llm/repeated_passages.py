@@ -15,6 +15,7 @@ runs too.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ ANCHOR = 24
 #: Bits of the filter that tells workers which anchors recur. Anchors that share a bit with one
 #: that does only cost time.
 FILTER_BITS = 27
+#: The filter's parts, in which tasks hand it over.
+PART_BYTES = 1 << 17
 #: Odd multipliers that join the hashes of two neighbouring strings of 1, 2, 4, ... bytes.
 FACTORS = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BYTES = np.random.default_rng(8).integers(0, 2**64, 256, dtype=np.uint64)
@@ -98,24 +101,43 @@ def kept_bytes(text: bytes, starts: np.ndarray, counts: np.ndarray, length: int)
 
 
 def recurring(texts: DataFrame, length: int) -> np.ndarray:
-    """A filter of fixed size with a bit set for every anchor that more than one text has."""
+    """A filter of fixed size with a bit set for every anchor that more than one text has.
 
-    @F.arrow_udf("array<int>")
-    def places(values: pa.Array) -> pa.Array:
-        return pa.array([np.unique(filter_place(anchors(np.frombuffer(text.as_py(), dtype=np.uint8), length)))
-                         .astype(np.int32) for text in values], pa.list_(pa.int32()))
+    Every task marks the anchors of its texts in filters of its own, one for those seen and one for
+    those seen again; the filters are cut into parts, and each part's are joined.
+    """
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, again = np.zeros((2, 1 << FILTER_BITS), dtype=bool)
         for batch in batches:
-            yield pd.DataFrame({"places": [np.sort(batch["place"].to_numpy()).astype("<i4").tobytes()]})
-
-    seen = np.zeros(1 << FILTER_BITS, dtype=bool)
-    repeated = (texts.select(F.hash("text_key").alias("key"), F.explode(places("text")).alias("place"))
-                .groupBy("place").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                .where("low < high").select("place").mapInPandas(packed, "places binary"))
-    for row in repeated.toLocalIterator():
-        seen[np.frombuffer(row["places"], dtype="<i4")] = True
-    return np.packbits(seen)
+            for text in batch["text"]:
+                least = anchors(np.frombuffer(text, dtype=np.uint8), length)
+                place = filter_place(least[np.flatnonzero(np.append(True, least[1:] != least[:-1]))])
+                again[place[seen[place]]] = True
+                seen[place] = True
+        for part, filters in enumerate(zip(*(np.packbits(bits).reshape(-1, PART_BYTES)
+                                             for bits in (seen, again)))):
+            if filters[0].any():
+                seen_part, again_part = (zlib.compress(bits.tobytes(), 1) for bits in filters)
+                yield pd.DataFrame({"part": [part], "seen": [seen_part], "again": [again_part]})
+
+    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for part, *filters in batch[["part", "seen", "again"]].itertuples(index=False):
+                seen, again = (np.frombuffer(zlib.decompress(bits), dtype=np.uint8) for bits in filters)
+                if part in parts:
+                    before = parts[part]
+                    seen, again = before[0] | seen, before[1] | again | before[0] & seen
+                parts[part] = seen, again
+        for part, (_, again) in parts.items():
+            yield pd.DataFrame({"part": [part], "again": [again.tobytes()]})
+
+    found = np.zeros(((1 << FILTER_BITS) // 8 // PART_BYTES, PART_BYTES), dtype=np.uint8)
+    for row in (texts.select("text").mapInPandas(marked, "part int, seen binary, again binary")
+                .repartition("part").mapInPandas(joined, "part int, again binary").toLocalIterator()):
+        found[row["part"]] = np.frombuffer(row["again"], dtype=np.uint8)
+    return found.ravel()
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -164,7 +186,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     # every use of the joined rows is written alike, so Spark shuffles the texts once
     joined = rows.join(firsts, "text_key", "left")
-    first = F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("first_id").isNotNull()
+    # no id is smaller than the first; an equality would become a key of the join and shuffle anew
+    first = F.col("doc_id") <= F.col("first_id")
     same_anchor = Window.partitionBy("anchor")
     compared = (joined.where(first).select("doc_id", "text_key", F.explode(shared_runs("text")).alias("at"))
                 .select("doc_id", "text_key", "at.*")
