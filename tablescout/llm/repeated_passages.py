@@ -108,15 +108,17 @@ def recurring(texts: DataFrame, length: int) -> np.ndarray:
     """
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, again = np.zeros((2, 1 << FILTER_BITS), dtype=bool)
+        seen, again = np.zeros((2, (1 << FILTER_BITS) // 8), dtype=np.uint8)
         for batch in batches:
             for text in batch["text"]:
                 least = anchors(np.frombuffer(text, dtype=np.uint8), length)
                 place = filter_place(least[np.flatnonzero(np.append(True, least[1:] != least[:-1]))])
-                again[place[seen[place]]] = True
-                seen[place] = True
-        for part, filters in enumerate(zip(*(np.packbits(bits).reshape(-1, PART_BYTES)
-                                             for bits in (seen, again)))):
+                at, bit = place >> np.uint64(3), np.uint8(128) >> (place & np.uint64(7)).astype(np.uint8)
+                known = (seen[at] & bit) > 0
+                np.bitwise_or.at(again, at[known], bit[known])
+                np.bitwise_or.at(seen, at, bit)
+        for part, filters in enumerate(zip(seen.reshape(-1, PART_BYTES),
+                                           again.reshape(-1, PART_BYTES))):
             if filters[0].any():
                 seen_part, again_part = (zlib.compress(bits.tobytes(), 1) for bits in filters)
                 yield pd.DataFrame({"part": [part], "seen": [seen_part], "again": [again_part]})
