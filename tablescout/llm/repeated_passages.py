@@ -186,7 +186,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         return list_array(lengths, start=np.concatenate(starts).astype(np.int32),
                           passage=np.concatenate(hashes).view(np.int64))
 
-    # every use of the joined rows is written alike, so Spark shuffles the texts once
+    # the uses of the joined rows are written alike, so Spark can reuse the shuffled texts
     joined = rows.join(firsts, "text_key", "left")
     # no id is smaller than the first; an equality would become a key of the join and shuffle anew
     first = F.col("doc_id") <= F.col("first_id")
