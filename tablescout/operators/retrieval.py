@@ -44,14 +44,16 @@ def to_block(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys, unit_rows(stack_vectors(pdf["vec"].tolist()))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots before CPU-heavy scoring.
+def spread(df: DataFrame, rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Spread ``rows`` rows over all task slots before CPU-heavy scoring, and over more tasks where
+    a task would get more than ``block_rows`` of them.
 
     Small inputs that come out of a shuffle are coalesced by adaptive execution into very few
     partitions, which would leave the scoring to one core; an explicit partition count keeps
     it parallel. The shuffle moves only keys and vectors.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(slots, math.ceil(rows / block_rows)))
 
 
 def merge_top_k(partial: DataFrame, k: int) -> DataFrame:
@@ -106,7 +108,7 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                 keys, mat_q = to_block(pdf)
                 yield _rank_within(block_top_k(keys, mat_q, c_ids, c_mat, k, exclude_self))
 
-        result = spread(q).mapInPandas(score_queries, final_schema)
+        result = spread(q, queries.count(), block_rows).mapInPandas(score_queries, final_schema)
     else:
         n_q = q.count()
         if n_q * vec_bytes <= broadcast_limit_bytes:
@@ -129,7 +131,7 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                 if best is not None:
                     yield best
 
-            partial = spread(c).mapInPandas(score_corpus, partial_schema)
+            partial = spread(c, n_c, block_rows).mapInPandas(score_corpus, partial_schema)
         else:
             n_qb = max(1, math.ceil(n_q / block_rows))
             n_cb = max(1, math.ceil(n_c / block_rows))

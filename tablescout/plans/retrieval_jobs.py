@@ -80,15 +80,24 @@ def similar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         out_corpus="neighbor_id", dim=HASHING_DIM, exclude_self=True)
 
 
-def _contexts(spark: SparkSession, data_dir: str):
+def _requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     parsed = parse_bodies(read_table(spark, data_dir, "chat_requests"))
-    validated = validate(parsed)
+    return parsed, validate(parsed)
+
+
+def _contexts(spark: SparkSession, data_dir: str):
+    parsed, validated = _requests(spark, data_dir)
     corpus = catalog_corpus(spark, data_dir)
     hits = question_hits(validated, corpus)
     ctx = responses.assemble_context(validated.where("valid"), hits, corpus)
     return parsed, validated, ctx
 
 
+def _tables_used(spark: SparkSession, data_dir: str, validated: DataFrame) -> DataFrame:
+    hits = question_hits(validated, catalog_corpus(spark, data_dir))
+    return responses.tables_used(validated.where("valid"), hits)
+
+
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's retrieved documents joined into one context, with their ids."""
     return _contexts(spark, data_dir)[2]
@@ -107,31 +116,31 @@ def context_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citation line of each request."""
-    return responses.source_citations(assemble_context(spark, data_dir))
-
-
-def _envelopes(spark: SparkSession, data_dir: str):
-    parsed, validated, ctx = _contexts(spark, data_dir)
-    outcomes = responses.final_replies(read_table(spark, data_dir, "model_replies"))
-    return parsed, validated, responses.response_envelopes(validated, outcomes, ctx)
+    _, validated = _requests(spark, data_dir)
+    return responses.source_citations(_tables_used(spark, data_dir, validated))
 
 
 def response_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response of every request, from its recorded final model attempt."""
-    return _envelopes(spark, data_dir)[2]
+    _, validated = _requests(spark, data_dir)
+    replies = responses.final_replies(read_table(spark, data_dir, "model_replies"))
+    return responses.response_envelopes(validated, replies,
+                                        _tables_used(spark, data_dir, validated))
 
 
 def daily_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day of first receipt and response status."""
-    parsed, _, env = _envelopes(spark, data_dir)
-    return responses.daily_request_outcomes(env, parsed)
+    parsed, validated = _requests(spark, data_dir)
+    replies = responses.final_replies(read_table(spark, data_dir, "model_replies"))
+    return responses.daily_request_outcomes(responses.response_outcomes(validated, replies), parsed)
 
 
 def session_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each browser session's accepted questions and successful answers, in order."""
-    _, validated, env = _envelopes(spark, data_dir)
-    return responses.session_transcripts(read_table(spark, data_dir, "chat_requests"),
-                                         validated, env)
+    _, validated = _requests(spark, data_dir)
+    replies = responses.final_replies(read_table(spark, data_dir, "model_replies"))
+    return responses.session_transcripts(read_table(spark, data_dir, "chat_requests"), validated,
+                                         responses.response_outcomes(validated, replies))
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import tablescout
 
@@ -46,6 +46,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a DataFrame to the shared folder and read it back, so that all later uses, and tasks
+    that run again after an executor is lost, get the same rows without computing them anew."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers run this package's functions without having it installed.
 

@@ -160,3 +160,24 @@ def test_block_plan_on_stored_vectors_matches_broadcast_plan(spark, data_root):
                                           broadcast_limit_bytes=1, block_rows=16)
     assert sorted(tuple(r) for r in blocked.collect()) == \
         sorted(tuple(r) for r in broadcast.collect())
+
+
+def test_no_scoring_task_gets_more_rows_than_a_block(spark):
+    rows = spark.range(1000)
+    assert retrieval.spread(rows, 1000, block_rows=50).rdd.getNumPartitions() == 20
+    assert retrieval.spread(rows, 1000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_outcome_reports_start_no_retrieval(spark, data_root, monkeypatch):
+    import os
+
+    from tablescout.plans import retrieval_jobs
+
+    def unexpected(*args, **kwargs):
+        raise AssertionError("retrieval is not needed here")
+
+    monkeypatch.setattr(retrieval_jobs, "catalog_corpus", unexpected)
+    monkeypatch.setattr(retrieval, "nearest_neighbors", unexpected)
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert retrieval_jobs.session_transcripts(spark, data_dir).count() > 0
+    assert retrieval_jobs.daily_request_outcomes(spark, data_dir).count() > 0
