@@ -1,7 +1,7 @@
 """A training-data pipeline: from raw documents to token ids in training order.
 
-Each stage is a function of (spark, docs, data_dir) that returns a DataFrame. ``run`` writes every
-stage's result as Parquet to the session's shared folder and reads it back for the next one.
+Each stage is a function of (spark, docs, data_dir) that returns a DataFrame. ``run`` writes what a
+stage hands to the next one as Parquet to the session's shared folder and reads it back.
 """
 
 from __future__ import annotations
@@ -31,14 +31,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source's share of documents, repeated as needed, in training order."""
-    return mixing.mixed_documents(docs)
+    """Take each source's share of documents, repeated as needed, in training order. The column
+    ``position`` keeps that order."""
+    return mixing.mixed_documents(docs, position="position")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's token ids. The rank file lies in the folder TOKENIZER_DIR."""
+    """Add each document's token ids and sort by ``position``. The rank file lies in the folder
+    TOKENIZER_DIR."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.ByteBpe(spark, ranks).encoded(docs)
+    return byte_bpe.ByteBpe(spark, ranks).encoded(docs.orderBy("position", "doc_id"))
 
 
 STAGES = [("quality rules", keep_good_documents), ("near-duplicates", drop_near_duplicates),
@@ -46,8 +48,10 @@ STAGES = [("quality rules", keep_good_documents), ("near-duplicates", drop_near_
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+    """Apply all stages to ``documents``. The last result is not stored, as it would lose its
+    order when read back."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    *stages, (_, last) = STAGES
+    for name, stage in stages:
         docs = stored(stage(spark, docs, data_dir), "pipeline-" + name.replace(" ", "-"))
-    return docs
+    return last(spark, docs, data_dir)

@@ -128,14 +128,16 @@ def positions(plan: DataFrame) -> DataFrame:
             share(k), F.col("early"), F.col("late")))).otherwise(F.array().cast("array<double>"))))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, position: str | None = None) -> DataFrame:
     """The training order: every row as often as the mix takes it, sorted by position.
 
-    Columns stay as they are. Rows of sources that the mix does not need in full may be missing,
-    others come more than once.
+    Columns stay as they are; ``position`` names one to add, with each row's position between 0
+    and 1. Tables that are written and read back need it, as Spark reads files in another order.
+    Rows of sources that the mix does not need in full may be missing, others come more than once.
     """
     plan = positions(mix_plan(docs)).select("row_key", "doc_id", F.explode("positions").alias("at"))
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", row_key(docs).alias("row_key"))
     single = rows.groupBy("row_key", "doc_id").agg(F.first("doc").alias("doc"))
     same = (plan["row_key"] == single["row_key"]) & plan["doc_id"].eqNullSafe(single["doc_id"])
-    return single.join(plan, same).select("doc", "at").orderBy("at").select("doc.*")
+    added = [F.col("at").alias(position)] if position else []
+    return single.join(plan, same).select("doc", "at").orderBy("at").select("doc.*", *added)
