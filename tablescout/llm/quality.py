@@ -1,9 +1,10 @@
 """Quality rules with risk-controlled thresholds.
 
-Fixed rules reject texts that are very short or mostly repeat themselves. Further rules reject a
-text when a measure exceeds a cutoff. Their cutoffs come from labelled documents: a cutoff is
-used only if an exact binomial bound shows, for its stratum, that it rejects at most a given
-share of good texts. The bounds of all rules and strata hold together at the stated confidence.
+Fixed rules reject texts that are very short or mostly repeat themselves. A further rule rejects a
+text when the highest of its measures, each relative to what is usual in good texts, exceeds a
+cutoff. Cutoffs come from labelled documents: one is used only if an exact binomial bound shows,
+for its stratum, that it rejects at most a given share of good texts. The bounds of all strata
+hold together at the stated confidence.
 
 Everything here is DataFrame expressions, so no text leaves the JVM.
 """
@@ -12,22 +13,24 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescout.llm.common import WORD, let, stored, text_or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
 
-#: Measures that a cutoff can bound, each a share or ratio of the base counts.
+#: Measures that the cutoffs bound, each a share or ratio of the base counts.
 MEASURES = {
     "symbol_ratio": "n_symbols / word_chars",
     "repeat_share": "n_repeat_words / n_words",
     "dup_line_ratio": "n_dup_lines / n_words",
     "long_words": "word_chars / n_words / 100",
 }
-#: Cutoffs are multiples of 1 / LEVELS.
+#: Measures are rounded up to multiples of 1 / LEVELS.
 LEVELS = 200
+#: One in so many labelled texts shows what is usual; the others test the cutoffs.
+SCALING = 4
 
 
 def repeated_words(tokens: Column, window: int = 3) -> Column:
@@ -88,41 +91,48 @@ def log_binomial_tail(n: Column, k: Column, rate: float) -> Column:
 
 
 def level(measure: Column) -> Column:
-    """The number of cutoffs, of 0 to LEVELS - 1, that a measure exceeds."""
+    """A measure in steps of 1 / LEVELS, rounded up, and at most LEVELS."""
     return F.least(F.lit(LEVELS), F.ceil(F.coalesce(measure, F.lit(0.0)) * LEVELS)).cast("int")
 
 
+def usual_levels(labelled: DataFrame, max_rejected: float = 0.02) -> dict[str, int]:
+    """The level of each measure that few good texts exceed, over all strata."""
+    share = 1 - max_rejected / len(MEASURES)
+    return dict(labelled.where("good").select(F.explode("levels").alias("measure", "level"))
+                .groupBy("measure").agg(F.percentile_approx("level", share)).collect())
+
+
+def excess(usual: dict[str, int]) -> Column:
+    """The highest of a text's levels, each in tenths of the first level above the usual."""
+    return F.greatest(*(F.floor(10 * F.col("levels")[name] / (usual.get(name, 0) + 1))
+                        for name in MEASURES))
+
+
 def certified_cutoffs(labelled: DataFrame, max_rejected: float = 0.02,
                       error: float = 0.05) -> DataFrame:
-    """For each ``stratum`` and ``measure``, the cutoff level to use.
-
-    ``labelled`` has ``stratum``, ``good`` (boolean) and ``levels`` (a map from measure to
-    level). Of the good texts of a stratum, all measures together reject at most ``max_rejected``
-    with probability ``1 - error`` over all strata: each measure gets an equal part of the share,
-    each test an equal part of the error. Cutoffs are tested from the mildest on and testing ends
-    at the first that fails, so the number of cutoffs needs no further correction. Of those that
-    pass, the one that rejects the most bad texts over good ones is used; a stratum with too few
-    labels, or a measure that does not help, gets no row.
+    """For each ``stratum``, the ``cutoff`` from which on ``excess`` rejects a text.
+
+    ``labelled`` has ``stratum``, ``good`` (boolean) and ``excess``. Of the good texts of a
+    stratum at most ``max_rejected`` are rejected, with probability ``1 - error`` over all
+    strata: each stratum gets an equal part of the error. Cutoffs are tested from the mildest on
+    and testing ends at the first that fails, so the number of cutoffs needs no further
+    correction. Of those that pass, the one that rejects the most bad texts over good ones is
+    used; a stratum with too few labels, or where no cutoff helps, gets no row.
     """
-    counted = (labelled.select("stratum", "good", F.explode("levels").alias("measure", "level"))
-               .groupBy("stratum", "measure", "level")
+    counted = (labelled.groupBy("stratum", F.col("excess").alias("cutoff"))
                .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
-    # a text at level L is rejected by the cutoffs 0 to L - 1
-    tested = (counted.select("stratum", "measure", "good", "bad", F.explode(
-        F.sequence(F.lit(0), F.col("level"))).alias("above"))
-        .groupBy("stratum", "measure", "above")
-        .agg(F.sum("good").alias("k"), F.sum("bad").alias("bad")))
-    totals = (tested.where("above = 0")
-              .select("stratum", "measure", F.col("k").alias("n")))
-    tests = totals.agg(F.count("*").alias("tests")).scalar()
-    rate = max_rejected / len(MEASURES)
-    passed = F.when(F.col("k") <= F.col("n") * rate,
-                    log_binomial_tail(F.col("n"), F.col("k"), rate)
-                    <= F.log(F.lit(error) / tests))
+    stratum = Window.partitionBy("stratum")
+    milder = stratum.orderBy(F.desc("cutoff"))
+    tested = counted.select("stratum", "cutoff", F.sum("good").over(stratum).alias("n"),
+                            F.sum("good").over(milder).alias("k"),
+                            F.sum("bad").over(milder).alias("bad"))
+    tests = max(labelled.select("stratum").distinct().count(), 1)
+    passed = F.when(F.col("k") <= F.col("n") * max_rejected,
+                    log_binomial_tail(F.col("n"), F.col("k"), max_rejected)
+                    <= math.log(error / tests))
     # fewer good texts are rejected by a milder cutoff, so all milder ones have passed as well
-    return (tested.where("above > 0").join(totals, ["stratum", "measure"]).where(passed)
-            .where("bad > k").groupBy("stratum", "measure")
-            .agg(F.max_by("above", F.struct(F.col("bad") - F.col("k"), "above")).alias("cutoff")))
+    return (tested.where(passed).where("bad > k AND cutoff > 0").groupBy("stratum")
+            .agg(F.max_by("cutoff", F.struct(F.col("bad") - F.col("k"), "cutoff")).alias("cutoff")))
 
 
 def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
@@ -144,18 +154,19 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     known = (labels.where("quality IS NOT NULL").groupBy("doc_id")
              .agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
              .where("low = high").select("doc_id", (F.col("low") == 1).alias("good")))
-    labelled = (rows.where("NOT counts.base_failed").select("doc_id", "stratum", "levels")
-                .join(known, "doc_id").select(
-                    F.coalesce("stratum", F.lit("")).alias("stratum"), "good", "levels"))
-    cutoffs = (certified_cutoffs(labelled).groupBy("stratum")
-               .agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff")))
-                    .alias("cutoffs")).withColumnRenamed("stratum", "known_stratum"))
-    rejected = F.exists(F.map_entries("cutoffs"), lambda entry: F.element_at(
-        "levels", entry["key"]) >= entry["value"])
+    labelled = stored(rows.where("NOT counts.base_failed").select("doc_id", "stratum", "levels")
+                      .join(known, "doc_id").select(
+                          F.coalesce("stratum", F.lit("")).alias("stratum"), "good", "levels",
+                          (F.pmod(F.xxhash64("doc_id"), F.lit(SCALING)) == 0).alias("scaling")),
+                      "quality")
+    # texts that set the scale don't test it, or the bound would not hold
+    above = excess(usual_levels(labelled.where("scaling")))
+    cutoffs = certified_cutoffs(labelled.where("NOT scaling").select(
+        "stratum", "good", above.alias("excess"))).withColumnRenamed("stratum", "known_stratum")
     return (rows.join(F.broadcast(cutoffs), F.coalesce(rows["stratum"], F.lit(""))
                       == F.col("known_stratum"), "left")
-            .select("doc", "counts", (~F.col("counts.base_failed")
-                                      & ~F.coalesce(rejected, F.lit(False))).alias("kept")))
+            .select("doc", "counts", (~F.col("counts.base_failed") & ~F.coalesce(
+                above >= F.col("cutoff"), F.lit(False))).alias("kept")))
 
 
 def qualified(share: str) -> str:

@@ -71,6 +71,16 @@ def test_cutoffs_reject_bad_texts_and_few_good_ones(spark):
     assert quality.keep_good_documents(docs, few).count() == 3000
 
 
+def test_languages_with_few_labels_get_a_cutoff(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" + "$" * (i % 10 == 0) for _ in range(60)))
+            for i in range(1600)]
+    docs = documents(spark, rows).withColumn("lang", F.expr("array('de', 'en', 'es', 'fr')[doc_id DIV 400]"))
+    known = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality")
+    kept = {r.doc_id for r in quality.keep_good_documents(docs, known).collect()}
+    assert kept == {i for i, _ in rows if i % 10}
+
+
 def test_odd_labels_and_tables(spark):
     docs = documents(spark, ODD).selectExpr("*", "'x' AS counts", "'y' AS levels", "'z' AS kept")
     labels = spark.createDataFrame([(1, None), (None, 1), (4, 0), (4, 1)], "doc_id long, quality int")
