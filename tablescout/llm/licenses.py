@@ -2,7 +2,7 @@
 
 Texts are cut into overlapping windows of shingles (five words in a row). Each window has several
 MinHash values, and so have the windows of the templates; a template is a candidate for a text if
-any value agrees. Candidates are then checked exactly: enough of the template's shingles must
+any value agrees. Templates too short to fill a window are looked up by their shingles. Candidates are then checked exactly: enough of the template's shingles must
 occur close together.
 
 Everything here is DataFrame expressions, so no text leaves the JVM.
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from tablescout.llm.common import let, text_or_empty
 
 SHINGLE_WORDS = 5
-#: Shingles in a window, and from one window's start to the next. Every shingle lies in two
-#: windows with BANDS values each, so even a template of one shingle, a quarter of its window,
-#: is missed with a probability of only 0.75 ** (2 * BANDS) = 1%.
+#: Shingles in a window, and from one window's start to the next.
 WINDOW = 4
 STRIDE = 2
-SEEDS = (1, 2, 3, 4)
-BANDS = 2 * len(SEEDS)  # the least and the greatest hash for each seed
+#: Wherever so many shingles of a template stand in a row, they fill one of the text's windows,
+#: whose values then agree. Shorter templates, and those of just this length, which one edit at
+#: their end makes shorter, are looked up by single shingles.
+FILLING = WINDOW + STRIDE - 1
+SEEDS = (1, 2, 3, 4)  # each gives a window two values, the least and the greatest hash
 
 #: License notices as they stand in documents and source files.
 NOTICES = {
@@ -60,7 +61,7 @@ def shingles(text: Column) -> Column:
 
 
 def window_values(hashes: Column, stride: int) -> Column:
-    """The MinHash values of all windows over a text's shingles, without repeats."""
+    """The MinHash values of all windows over a text's shingles."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(stride))
     values = []
     for seed in SEEDS:
@@ -69,7 +70,7 @@ def window_values(hashes: Column, stride: int) -> Column:
             # the last bits tell the values apart, so that each only meets its own kind
             values.append(let(mixed, lambda row: F.transform(starts, lambda start: F.shiftleft(
                 least(F.slice(row, start, WINDOW)), 4) + len(values))))
-    return F.when(F.size(hashes) > 0, F.array_distinct(F.concat(*values))).otherwise(hashes)
+    return F.when(F.size(hashes) > 0, F.concat(*values)).otherwise(hashes)
 
 
 def template_table(spark: SparkSession, notices: dict[str, str]) -> Column:
@@ -77,9 +78,10 @@ def template_table(spark: SparkSession, notices: dict[str, str]) -> Column:
     few, so the array is small."""
     rows = spark.createDataFrame(list(notices.items()), "name string, text string")
     # windows at every shingle: some start where a text's windows do
+    values = F.when(F.size("shingles") > FILLING, window_values(F.col("shingles"), 1)) \
+        .otherwise(F.col("shingles"))
     table = (rows.select("name", shingles(F.col("text")).alias("shingles"))
-             .select("name", F.array_distinct("shingles").alias("shingles"),
-                     window_values(F.col("shingles"), 1).alias("values"))
+             .select("name", F.array_distinct("shingles").alias("shingles"), values.alias("values"))
              .agg(F.array_sort(F.collect_list(F.struct("name", "shingles", "values")))))
     name = f"templates_{uuid.uuid4().hex}"
     spark.sql(f"DECLARE VARIABLE {name} {table.schema[0].dataType.simpleString()}")
@@ -114,7 +116,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
     known = F.array_distinct(F.flatten(F.transform(templates, lambda t: t["values"])))
     hashed = docs.select("doc_id", shingles(text_or_empty()).alias("hashes"))
     candidates = hashed.select("doc_id", let(F.col("hashes"), lambda hashes: let(
-        F.array_intersect(window_values(hashes, STRIDE), known), lambda values: F.when(
+        F.array_intersect(F.concat(hashes, window_values(hashes, STRIDE)), known), lambda values: F.when(
             F.size(values) > 0, F.struct(hashes.alias("hashes"), F.filter(
                 templates, lambda t: F.arrays_overlap(t["values"], values)).alias("templates")))))
         .alias("found")).where("found IS NOT NULL")

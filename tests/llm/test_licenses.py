@@ -25,6 +25,15 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert not {i for i, _ in got} - {i for i, _ in want}
 
 
+def test_short_notices_are_never_missed(spark):
+    rng = random.Random(2)
+    filler = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    notice = licenses.NOTICES["MIT short"]
+    rows = [(i, f"{filler(i % 4)} {notice} {filler(30)}") for i in range(1000)]
+    found = {r.doc_id for r in licenses.find_licenses(documents(spark, rows)).collect()}
+    assert found == set(range(1000))
+
+
 def test_edited_and_partial_notices(spark):
     notice = licenses.NOTICES["MIT"]
     words = notice.split()
