@@ -3,7 +3,7 @@
 Three patterns find assigned passwords and keys, access key ids and long hexadecimal strings.
 Beside them, every long run of key characters is a candidate: a window slides over it, and if the
 Shannon entropy of some window is above the limit for the run's character class, the run is
-reported, unless it is on the allow-list. The window's character counts are updated by the one
+reported, unless it is on the allow-list. A run shorter than the window is judged as a whole. The window's character counts are updated by the one
 character that enters and the one that leaves.
 
 Everything here is DataFrame expressions, so no text leaves the JVM.
@@ -29,12 +29,15 @@ PATTERNS = (
 QUICK = {"access": r"AKIA[A-Z0-9]{16,}", "hex": r"(?<![0-9a-f])[0-9a-f]{24,}"}
 KINDS = ("assign", "access", "hex", "entropy")
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 WINDOW = 24
 #: Character classes, tried in order, and the entropy in bits above which a window is suspicious.
-CLASSES = ((r"^[0-9A-F]+$|^[0-9a-f]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.9), (r"", 4.0))
+#: Shorter runs can't reach as much entropy; their limit is lower by the same factor.
+CLASSES = ((r"^[0-9A-F]+$|^[0-9a-f]+$", 3.0), (r"^[A-Z0-9]+$", 3.3), (r"^[A-Za-z0-9]+$", 3.9),
+           (r"", 4.0))
 #: Candidates that are not secrets: numbers, words without digits, UUIDs, paths and placeholders.
-ALLOWED = (r"^[0-9_-]+$", r"^[^0-9]+$", r"^[A-Z]?[^A-Z0-9]+[0-9]{1,4}$",
+#: Temporary access key ids may lack digits as well.
+ALLOWED = (r"^[0-9_-]+$", r"^(?!ASIA[A-Z]{16}$)[^0-9]+$", r"^[A-Z]?[^A-Z0-9]+[0-9]{1,4}$",
            r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|sample|placeholder",
            r"(/[a-z_-]*){3}")
 
@@ -68,7 +71,9 @@ def pattern_spans(text: Column, kind: str, pattern: str, group: int, least: int)
 
 
 def highest_entropy(run: Column) -> Column:
-    """The highest Shannon entropy, in bits, of any window of an ASCII string."""
+    """The highest Shannon entropy, in bits, of any window of an ASCII string, or of the whole
+    string if it is shorter than a window."""
+    window = F.least(F.length(run), F.lit(WINDOW))
     part = lambda count: F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
     def change(state: Column, code: Column, by: int) -> Column:
@@ -86,8 +91,8 @@ def highest_entropy(run: Column) -> Column:
                 let(entered, lambda now: change(now, codes[i - WINDOW], -1)))
             return let(moved, lambda now: F.struct(
                 now["counts"].alias("counts"), now["sum"].alias("sum"),
-                F.when(i < WINDOW - 1, state["best"]).otherwise(F.greatest(
-                    state["best"], math.log2(WINDOW) - now["sum"] / WINDOW)).alias("best")))
+                F.when(i < window - 1, state["best"]).otherwise(F.greatest(
+                    state["best"], F.log2(window) - now["sum"] / window)).alias("best")))
 
         start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
                          F.lit(0.0).alias("best"))
@@ -108,7 +113,8 @@ def entropy_spans(text: Column) -> Column:
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | F.rlike(run, F.lit(pattern))
-        return F.when(allowed, False).otherwise(highest_entropy(run) > limit)
+        return F.when(allowed, False).otherwise(highest_entropy(run) > limit * F.least(
+            F.lit(1.0), F.log2(F.length(run)) / math.log2(WINDOW)))
 
     def add(done: Column, row: Column) -> Column:
         start = done["at"] + F.length(row["gap"])
@@ -127,11 +133,16 @@ def entropy_spans(text: Column) -> Column:
 
 def secret_spans(text: Column) -> Column:
     """All spans of a text as an array of (start, kind, stop), sorted; ``kind`` is an index into
-    KINDS. High-entropy strings that overlap a pattern's match are not reported again."""
-    base = F.concat(*(pattern_spans(text, *pattern) for pattern in PATTERNS))
+    KINDS. High-entropy strings that the patterns' matches cover in full are not reported again."""
+    base = F.sort_array(F.concat(*(pattern_spans(text, *pattern) for pattern in PATTERNS)))
+
+    def covered(span: Column, found: Column) -> Column:
+        reached = F.aggregate(found, span["start"], lambda at, other: F.when(
+            other["start"] <= at, F.greatest(at, other["stop"])).otherwise(at))
+        return reached >= span["stop"]
+
     return let(base, lambda found: F.sort_array(F.concat(found, F.filter(
-        entropy_spans(text), lambda span: ~F.exists(found, lambda other: (
-            other["start"] < span["stop"]) & (span["start"] < other["stop"]))))))
+        entropy_spans(text), lambda span: ~covered(span, found)))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
