@@ -11,6 +11,7 @@ from tablescout.llm import (
     byte_bpe,
     context_mixing,
     fingerprints,
+    lexical_search,
     licenses,
     mixing,
     quality,
@@ -113,3 +114,9 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to find leaked passages."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"),
+                                 read_table(spark, data_dir, "benchmark"), 50)
