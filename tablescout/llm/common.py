@@ -11,6 +11,11 @@ from tablescout.workspace import new_run_dir, shared_dir, ship_package
 
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+#: A term is a run of ASCII letters and digits and of all characters beyond ASCII.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Maps the bytes of a text to lower case, and those that part terms to spaces.
+TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) \
+    + bytes(range(128, 256))
 
 
 def text_or_empty(name: str = "text") -> Column:

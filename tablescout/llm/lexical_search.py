@@ -23,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescout.llm.common import lower_ascii, prepare_workers, stored, text_or_empty
+from tablescout.llm.common import (
+    TERM,
+    TERM_BYTES,
+    lower_ascii,
+    prepare_workers,
+    stored,
+    text_or_empty,
+)
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Maps the bytes of a text to lower case, and those that part terms to spaces.
-FOLDED = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) \
-    + bytes(range(128, 256))
 #: Queries are answered in passes of about this many (query, term) pairs, which workers hold.
 PASS_TERMS = 20_000
 #: Documents are scored in portions of at most this many (document, term) cells.
@@ -113,7 +116,7 @@ def _counts(batch: pa.RecordBatch, vocabulary: dict[bytes, int]) -> pa.RecordBat
     """Each document's number of terms, and how often it has those of the vocabulary."""
     lengths, offsets, terms, counts = [], [0], [], []
     for text in batch.column("text"):
-        words = text.as_py().translate(FOLDED).split()
+        words = text.as_py().translate(TERM_BYTES).split()
         lengths.append(len(words))
         for word, count in Counter(words).items():
             number = vocabulary.get(word)

@@ -14,6 +14,7 @@ from tablescout.llm import (
     lexical_search,
     licenses,
     mixing,
+    personal_data,
     quality,
     repeated_passages,
     secret_scan,
@@ -120,3 +121,18 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item, to find leaked passages."""
     return lexical_search.search(read_table(spark, data_dir, "documents"),
                                  read_table(spark, data_dir, "benchmark"), 50)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts of each pattern and all spans as
+    kind:start:end."""
+    found = personal_data.find_personal_data(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", F.get(kinds, span["kind"]), span["start"], span["stop"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda span: span["kind"] < 4)
+    return found.withColumnRenamed("personal_data", "spans").select(
+        "doc_id", *[count(k).alias(f"n_{personal_data.KINDS[k]}") for k in range(4)],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
