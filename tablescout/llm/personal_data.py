@@ -92,8 +92,11 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     near = stored(texts.mapInArrow(_neighbours, "digest string, entity string, term string")
                   .distinct(), "personal-data-neighbours")
     entities = near.groupBy("entity").agg(F.count_distinct("digest").alias("with_entity"))
+    # a word that stands near other entities as well tells too little, wherever else it occurs
+    terms = near.groupBy("term").agg(F.count_distinct("digest").alias("near_any"))
     pairs = near.groupBy("entity", "term").agg(F.count("*").alias("with_both")).where(
-        F.col("with_both") >= LEAST_TEXTS).join(entities, "entity")
+        F.col("with_both") >= LEAST_TEXTS).join(entities, "entity").join(terms, "term").where(
+        F.col("with_both") >= F.col("near_any") * 2 ** -LEFT_OPEN)
     pairs = stored(pairs, "personal-data-pairs")
 
     words = texts.select("digest", F.explode(F.regexp_extract_all(
