@@ -10,13 +10,13 @@ the same expression, so the dictionary's size changes the speed but no result.
 from __future__ import annotations
 
 import base64
-import uuid
+from contextlib import ExitStack
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.llm.common import let, stored, text_or_empty
+from tablescout.llm.common import constant, let, stored, text_or_empty
 
 #: The split pattern of the rank files, with Unicode white space written as Java names it.
 PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\p{IsWhite_Space}\p{L}\p{N}]++"
@@ -82,22 +82,10 @@ def merged_ids(piece: Column, ranks: Column, buckets: int) -> Column:
         whole.isNotNull(), F.array(whole)).otherwise(folded))
 
 
-def constant(rows: DataFrame) -> Column:
-    """The only value of a one-row DataFrame as a constant in other DataFrames' expressions.
-
-    It passes through a SQL variable, because higher-order functions take no subqueries.
-    """
-    spark = rows.sparkSession
-    name = f"constant_{uuid.uuid4().hex}"
-    spark.sql(f"DECLARE VARIABLE {name} {rows.schema[0].dataType.simpleString()}")
-    spark.sql(f"SET VARIABLE {name} = (SELECT * FROM {{rows}})", rows=rows)
-    return F.expr(name)
-
-
 class ByteBpe:
-    """A byte-level BPE vocabulary.
+    """A byte-level BPE vocabulary, to be used in a ``with`` block.
 
-    ``path`` names the rank file on the driver; its content reaches the executors as constants
+    DataFrames that are built in the block stay valid after it. ``path`` names the rank file on the driver; its content reaches the executors as constants
     in the plan. ``dictionary_words`` bounds the dictionary of frequent words, which is sent along
     in the same way.
     """
@@ -105,12 +93,20 @@ class ByteBpe:
     BUCKETS = 1 << 14
     WORD_BUCKETS = 1 << 18
 
-    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 200_000):
+    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 400_000):
         self.dictionary_words = dictionary_words
         vocabulary = read_ranks(spark, path)
-        self.ranks = constant(lookup_table(vocabulary, "piece", "id", self.BUCKETS))
-        self.pieces = constant(vocabulary.agg(
-            F.sort_array(F.collect_list(F.struct("id", F.col("piece").cast("string").alias("piece"))))["piece"]))
+        self._constants = ExitStack()
+        self.ranks = self._constants.enter_context(constant(
+            lookup_table(vocabulary, "piece", "id", self.BUCKETS)))
+        self.pieces = self._constants.enter_context(constant(vocabulary.agg(F.sort_array(
+            F.collect_list(F.struct("id", F.col("piece").cast("string").alias("piece"))))["piece"])))
+
+    def __enter__(self) -> ByteBpe:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._constants.close()
 
     def encoded(self, docs: DataFrame) -> DataFrame:
         """Add the column ``ids`` to every row: the token ids of the whole ``text``, without
@@ -121,9 +117,9 @@ class ByteBpe:
                     .orderBy(F.desc("count"), "word").limit(self.dictionary_words))
         known = stored(stored(frequent, "byte-bpe").repartition("word").select(
             "word", merged(F.col("word")).alias("ids")), "byte-bpe")
-        words = constant(lookup_table(known, "word", "ids", self.WORD_BUCKETS))
-        return docs.withColumn("ids", F.flatten(F.transform(pieces, lambda piece: F.coalesce(
-            look_up(words, piece, self.WORD_BUCKETS), merged(piece)))))
+        with constant(lookup_table(known, "word", "ids", self.WORD_BUCKETS)) as words:
+            return docs.withColumn("ids", F.flatten(F.transform(pieces, lambda piece: F.coalesce(
+                look_up(words, piece, self.WORD_BUCKETS), merged(piece)))))
 
     def decoded(self, ids: Column) -> Column:
         """The bytes that a column of token ids stands for. Ids outside the vocabulary fail."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,24 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+@contextmanager
+def constant(rows: DataFrame) -> Iterator[Column]:
+    """The only value of a one-row DataFrame as a constant in other DataFrames' expressions.
+
+    It passes through a SQL variable, because higher-order functions take no subqueries. The
+    variable is dropped at the end of the block, as it fills the driver's memory; DataFrames that
+    were built in the block keep the value.
+    """
+    spark = rows.sparkSession
+    name = f"constant_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} {rows.schema[0].dataType.simpleString()}")
+    try:
+        spark.sql(f"SET VARIABLE {name} = (SELECT * FROM {{rows}})", rows=rows)
+        yield F.expr(name)
+    finally:
+        spark.sql(f"DROP TEMPORARY VARIABLE {name}")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

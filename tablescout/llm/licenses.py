@@ -10,12 +10,10 @@ Everything here is DataFrame expressions, so no text leaves the JVM.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.llm.common import let, text_or_empty
+from tablescout.llm.common import constant, let, text_or_empty
 
 SHINGLE_WORDS = 5
 #: Shingles in a window, and from one window's start to the next.
@@ -73,20 +71,16 @@ def window_values(hashes: Column, stride: int) -> Column:
     return F.when(F.size(hashes) > 0, F.concat(*values)).otherwise(hashes)
 
 
-def template_table(spark: SparkSession, notices: dict[str, str]) -> Column:
-    """All templates as one constant array of (name, shingles, values). The caller's notices are
+def template_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+    """All templates in one row, as an array of (name, shingles, values). The caller's notices are
     few, so the array is small."""
     rows = spark.createDataFrame(list(notices.items()), "name string, text string")
     # windows at every shingle: some start where a text's windows do
     values = F.when(F.size("shingles") > FILLING, window_values(F.col("shingles"), 1)) \
         .otherwise(F.col("shingles"))
-    table = (rows.select("name", shingles(F.col("text")).alias("shingles"))
+    return (rows.select("name", shingles(F.col("text")).alias("shingles"))
              .select("name", F.array_distinct("shingles").alias("shingles"), values.alias("values"))
              .agg(F.array_sort(F.collect_list(F.struct("name", "shingles", "values")))))
-    name = f"templates_{uuid.uuid4().hex}"
-    spark.sql(f"DECLARE VARIABLE {name} {table.schema[0].dataType.simpleString()}")
-    spark.sql(f"SET VARIABLE {name} = (SELECT * FROM {{table}})", table=table)
-    return F.expr(name)
 
 
 def best_match(hashes: Column, template: Column, least: float) -> Column:
@@ -112,17 +106,17 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
     notices, null texts and texts of fewer than five words give no row; repeated rows give
     repeated rows.
     """
-    templates = template_table(docs.sparkSession, notices or NOTICES)
-    known = F.array_distinct(F.flatten(F.transform(templates, lambda t: t["values"])))
-    hashed = docs.select("doc_id", shingles(text_or_empty()).alias("hashes"))
-    candidates = hashed.select("doc_id", let(F.col("hashes"), lambda hashes: let(
-        F.array_intersect(F.concat(hashes, window_values(hashes, STRIDE)), known), lambda values: F.when(
-            F.size(values) > 0, F.struct(hashes.alias("hashes"), F.filter(
-                templates, lambda t: F.arrays_overlap(t["values"], values)).alias("templates")))))
-        .alias("found")).where("found IS NOT NULL")
-    matches = candidates.select("doc_id", F.explode(F.transform(
-        "found.templates", lambda t: F.struct(t["name"].alias("license"), best_match(
-            F.col("found.hashes"), t, least).alias("match")))).alias("row"))
-    return matches.where("row.match IS NOT NULL").select(
-        "doc_id", "row.license", F.col("row.match.start").alias("start_word"),
-        F.col("row.match.share").alias("share"))
+    with constant(template_table(docs.sparkSession, notices or NOTICES)) as templates:
+        known = F.array_distinct(F.flatten(F.transform(templates, lambda t: t["values"])))
+        hashed = docs.select("doc_id", shingles(text_or_empty()).alias("hashes"))
+        candidates = hashed.select("doc_id", let(F.col("hashes"), lambda hashes: let(
+            F.array_intersect(F.concat(hashes, window_values(hashes, STRIDE)), known), lambda values: F.when(
+                F.size(values) > 0, F.struct(hashes.alias("hashes"), F.filter(
+                    templates, lambda t: F.arrays_overlap(t["values"], values)).alias("templates")))))
+            .alias("found")).where("found IS NOT NULL")
+        matches = candidates.select("doc_id", F.explode(F.transform(
+            "found.templates", lambda t: F.struct(t["name"].alias("license"), best_match(
+                F.col("found.hashes"), t, least).alias("match")))).alias("row"))
+        return matches.where("row.match IS NOT NULL").select(
+            "doc_id", "row.license", F.col("row.match.start").alias("start_word"),
+            F.col("row.match.share").alias("share"))

@@ -67,14 +67,14 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None =
 
     ``ranks`` is a rank file; by default the multilingual one in the folder TOKENIZER_DIR.
     """
-    bpe = byte_bpe.ByteBpe(spark, ranks or os.path.join(
-        os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encoded(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    digests = let(F.col("ids"), lambda ids: F.struct(
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(ids), 256).alias("decoded_sha256")))
-    return encoded.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
+    with byte_bpe.ByteBpe(spark, ranks or os.path.join(
+            os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as bpe:
+        encoded = bpe.encoded(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+        digests = let(F.col("ids"), lambda ids: F.struct(
+            F.size(ids).cast("long").alias("n_tokens"),
+            F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+            F.sha2(bpe.decoded(ids), 256).alias("decoded_sha256")))
+        return encoded.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:

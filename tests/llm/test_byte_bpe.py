@@ -34,9 +34,10 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, rank_file, dictionary_
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    bpe = ByteBpe(spark, rank_file, dictionary_words)
     docs = documents(spark, texts()).selectExpr("*", "1 AS word", "2 AS count")
-    rows = bpe.encoded(docs).select("text", "ids", bpe.decoded(F.col("ids")).alias("bytes")).collect()
+    with ByteBpe(spark, rank_file, dictionary_words) as bpe:
+        encoded = bpe.encoded(docs).select("text", "ids", bpe.decoded(F.col("ids")).alias("bytes"))
+    rows = encoded.collect()  # after the block, which drops the vocabulary's variables
     assert len(rows) == len(texts())
     for row in rows:
         assert row.ids == reference.encode_ordinary(row.text or ""), row.text
@@ -44,4 +45,5 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, rank_file, dictionary_
 
 
 def test_empty_table(spark, rank_file):
-    assert ByteBpe(spark, rank_file).encoded(spark.createDataFrame([], SCHEMA)).count() == 0
+    with ByteBpe(spark, rank_file) as bpe:
+        assert bpe.encoded(spark.createDataFrame([], SCHEMA)).count() == 0
