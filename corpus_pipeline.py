@@ -40,7 +40,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Add each document's token ids and sort by ``position``. The rank file lies in the folder
     TOKENIZER_DIR."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.ByteBpe(spark, ranks).encoded(docs.orderBy("position", "doc_id"))
+    with byte_bpe.ByteBpe(spark, ranks) as bpe:
+        return bpe.encoded(docs.orderBy("position", "doc_id"))
 
 
 STAGES = [("quality rules", keep_good_documents), ("near-duplicates", drop_near_duplicates),
