@@ -2,19 +2,11 @@
 an inverted-file (IVF) approximate join, and the operators around them.
 
 Exact k-NN needs every query scored against every corpus vector, so the work is
-``queries x corpus x dim``; the operators keep it in NumPy blocks and never emit a pair row.
-Three physical plans are chosen from the input sizes:
-
-* **corpus broadcast** when the corpus matrix fits ``broadcast_limit_bytes``: each query
-  partition scores its rows against the whole corpus and emits final top-k, no shuffle;
-* **query broadcast** when the query matrix fits: each corpus partition keeps a running
-  top-k per query, then one shuffle by query merges the partial lists;
-* **block cogroup** otherwise: queries and corpus are hashed into blocks of at most
-  ``block_rows`` rows, each query block meets each corpus block in one cogroup task, and the
-  partial lists are merged as above. No task ever holds more than two blocks.
-
-Broadcast sizes are checked with a count before anything is sent, so the broadcast side has
-a proven bound. Distances are rounded and tie-broken identically in every plan.
+``queries x corpus x dim``; it is kept in NumPy blocks and never emits a pair row. Queries and corpus
+are hashed into blocks of about ``block_rows`` rows at most, each query block meets each corpus block
+in one task, and one shuffle by query merges the blocks' top-k. No vector passes through Spark's
+driver, and no task holds more than two blocks. Distances are rounded and ties broken alike in all
+blocks, so results do not depend on their number.
 """
 
 from __future__ import annotations
@@ -29,8 +21,9 @@ from pyspark.sql import functions as F
 from tablescout.functions.vectors import block_top_k, stack_vectors, unit_rows, usable_vector
 from tablescout.workspace import ship_package
 
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 20_000
+# Queries are spread over all task slots, but not into blocks smaller than this.
+LEAST_BLOCK_ROWS = 100
 
 
 def _keyed(df: DataFrame, key: str, vector_col: str, dim: int | None) -> DataFrame:
@@ -64,17 +57,10 @@ def merge_top_k(partial: DataFrame, k: int) -> DataFrame:
             .withColumn("rank", F.col("rank").cast("int")))
 
 
-def _rank_within(result: pd.DataFrame) -> pd.DataFrame:
-    result = result.copy()
-    result["rank"] = result.groupby("qkey", sort=False).cumcount().astype("int32") + 1
-    return result
-
-
 def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                       query_key: str, corpus_key: str, vector_col: str = "embedding",
                       out_query: str | None = None, out_corpus: str | None = None,
                       dim: int | None = None, exclude_self: bool = False,
-                      broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Exact top-``k`` corpus rows for every query row by cosine distance.
 
@@ -90,65 +76,27 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
     c = _keyed(corpus, corpus_key, vector_col, dim)
     qtype = queries.schema[query_key].dataType.simpleString()
     ctype = corpus.schema[corpus_key].dataType.simpleString()
-    partial_schema = f"qkey {qtype}, ckey {ctype}, distance double"
-    final_schema = f"qkey {qtype}, ckey {ctype}, distance double, rank int"
-
-    n_c = c.count()
-    vec_bytes = 8 * (dim or 1024)
-    if n_c * vec_bytes <= broadcast_limit_bytes:
-        ids, mat = to_block(c.toPandas()) if n_c else (np.zeros(0, dtype=object),
-                                                         np.zeros((0, 1)))
-        shared = spark.sparkContext.broadcast((ids, mat))
-
-        def score_queries(batches):
-            c_ids, c_mat = shared.value
-            for pdf in batches:
-                if len(pdf) == 0 or len(c_ids) == 0:
-                    continue
-                keys, mat_q = to_block(pdf)
-                yield _rank_within(block_top_k(keys, mat_q, c_ids, c_mat, k, exclude_self))
-
-        result = spread(q, queries.count(), block_rows).mapInPandas(score_queries, final_schema)
-    else:
-        n_q = q.count()
-        if n_q * vec_bytes <= broadcast_limit_bytes:
-            ids, mat = to_block(q.toPandas())
-            shared = spark.sparkContext.broadcast((ids, mat))
-
-            def score_corpus(batches):
-                q_ids, q_mat = shared.value
-                best = None
-                for pdf in batches:
-                    if len(pdf) == 0:
-                        continue
-                    keys, mat_c = to_block(pdf)
-                    part = block_top_k(q_ids, q_mat, keys, mat_c, k, exclude_self)
-                    if best is not None:
-                        part = (pd.concat([best, part], ignore_index=True)
-                                .sort_values(["qkey", "distance", "ckey"], kind="stable")
-                                .groupby("qkey", sort=False).head(k))
-                    best = part
-                if best is not None:
-                    yield best
-
-            partial = spread(c, n_c, block_rows).mapInPandas(score_corpus, partial_schema)
-        else:
-            n_qb = max(1, math.ceil(n_q / block_rows))
-            n_cb = max(1, math.ceil(n_c / block_rows))
-            q_rep = (q.withColumn("qb", F.pmod(F.xxhash64("key"), F.lit(n_qb)).cast("int"))
-                     .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))))
-            c_rep = (c.withColumn("cb", F.pmod(F.xxhash64("key"), F.lit(n_cb)).cast("int"))
-                     .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-            partial = (q_rep.groupBy("qb", "cb").cogroup(c_rep.groupBy("qb", "cb"))
-                       .applyInPandas(_cogroup_scorer(k, exclude_self), partial_schema))
-        result = merge_top_k(partial, k)
 
+    n_q, n_c = q.count(), c.count()
+    corpus_blocks = max(1, math.ceil(n_c / block_rows))
+    slots = spark.sparkContext.defaultParallelism
+    query_blocks = max(1, math.ceil(n_q / block_rows),
+                       min(slots // corpus_blocks, n_q // LEAST_BLOCK_ROWS))
+    q = (q.withColumn("qb", F.pmod(F.xxhash64("key"), F.lit(query_blocks)).cast("int"))
+          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(corpus_blocks - 1)))))
+    c = (c.withColumn("cb", F.pmod(F.xxhash64("key"), F.lit(corpus_blocks)).cast("int"))
+          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    partial = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
+               .applyInPandas(block_scorer(k, exclude_self),
+                              f"qkey {qtype}, ckey {ctype}, distance double"))
+    result = merge_top_k(partial, k)
     return result.select(
         F.col("qkey").alias(out_query or query_key), "rank",
         F.col("ckey").alias(out_corpus or corpus_key), "distance")
 
 
-def _cogroup_scorer(k: int, exclude_self: bool):
+def block_scorer(k: int, exclude_self: bool = False):
+    """A function that scores a block of queries against a block of the corpus."""
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
             return pd.DataFrame({"qkey": left["key"][:0], "ckey": right["key"][:0],

@@ -18,7 +18,8 @@ from tablescout.plans import catalog_jobs
 from tablescout.plans import settings as S
 from tablescout.sources import collection as store
 from tablescout.sources.tables import read_table
-from tablescout.workspace import shared_dir
+from tablescout.sources.vector_index import updated_index
+from tablescout.workspace import shared_dir, written_once
 
 TABLE_VECTORS = "table_vectors"
 
@@ -42,9 +43,12 @@ def _question_vectors(validated: DataFrame) -> DataFrame:
 
 def question_hits(validated: DataFrame, corpus: DataFrame,
                   k: int = S.HITS_PER_QUESTION) -> DataFrame:
-    """``request_id, rank, id, distance`` for valid questions against the catalog corpus."""
+    """``request_id, rank, id, distance`` for valid questions against the catalog corpus.
+
+    The questions' vectors are written first, as they are counted before they are scored.
+    """
     return retrieval.nearest_neighbors(
-        _question_vectors(validated), _searchable(corpus), k,
+        written_once(_question_vectors(validated), "question-vectors"), _searchable(corpus), k,
         query_key="request_id", corpus_key="id", dim=HASHING_DIM)
 
 
@@ -232,23 +236,32 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
         S.HITS_PER_QUESTION, query_key="request_id", corpus_key="doc_id", dim=S.VECTOR_DIM)
 
 
-def _cells(spark: SparkSession, data_dir: str) -> ivf.CellIndex:
-    return ivf.index_cells(usable_table_vectors(spark, data_dir), key="doc_id",
-                           dim=S.VECTOR_DIM, n_cells=S.IVF_CELLS)
-
-
 def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The IVF cell of every usable stored vector."""
-    return _cells(spark, data_dir).assignments
+    """The usable stored vectors parted into cells, fitted to all of them."""
+    index = ivf.index_cells(usable_table_vectors(spark, data_dir), key="doc_id",
+                            dim=S.VECTOR_DIM, n_cells=S.IVF_CELLS)
+    return index.members.select(F.col("key").alias("doc_id"), "cell")
+
+
+def maintain_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the loads that the stored index lacks, then answer every valid question from it.
+
+    Only the first load fits cells; later ones join them, and replaced vectors are marked.
+    """
+    index = updated_index(
+        read_table(spark, data_dir, TABLE_VECTORS),
+        f"{shared_dir(spark)}/collections/{TABLE_VECTORS}-index",
+        lambda load: vectors.usable_vectors(load, S.VECTOR_MODEL, S.VECTOR_DIM),
+        cells=S.IVF_CELLS, dim=S.VECTOR_DIM)
+    return ivf.ann_join(
+        valid_question_vectors(spark, data_dir), index, S.HITS_PER_QUESTION,
+        query_key="request_id", corpus_key="doc_id", dim=S.VECTOR_DIM, probes=S.IVF_PROBES,
+        min_candidates=S.IVF_MIN_CANDIDATES)
 
 
 def ann_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate nearest stored vectors for every valid question, probing a few cells."""
-    return ivf.ann_join(
-        valid_question_vectors(spark, data_dir), usable_table_vectors(spark, data_dir),
-        _cells(spark, data_dir), S.HITS_PER_QUESTION, query_key="request_id",
-        corpus_key="doc_id", dim=S.VECTOR_DIM, probes=S.IVF_PROBES,
-        min_candidates=S.IVF_MIN_CANDIDATES)
+    """Approximate nearest stored vectors for every valid question, from the stored index."""
+    return maintain_vector_index(spark, data_dir)
 
 
 def ann_recall_at_8(spark: SparkSession, data_dir: str) -> DataFrame:

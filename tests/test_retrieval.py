@@ -59,15 +59,11 @@ def vector_tables(spark):
             spark.createDataFrame(corpus, SCHEMA_C))
 
 
-@pytest.mark.parametrize("limit,block_rows", [
-    (1 << 30, 1000),      # corpus fits the broadcast limit
-    (16 * 8 * 50, 1000),  # only the queries fit
-    (1, 37),              # neither fits: block cogroup with many small blocks
-])
-def test_exact_join_plans_agree_with_brute_force(vector_tables, limit, block_rows):
+@pytest.mark.parametrize("block_rows", [1000, 37])
+def test_exact_join_agrees_with_brute_force(vector_tables, block_rows):
     queries, corpus, qdf, cdf = vector_tables
     got = retrieval.nearest_neighbors(qdf, cdf, 8, query_key="qid", corpus_key="cid", dim=16,
-                                      broadcast_limit_bytes=limit, block_rows=block_rows)
+                                      block_rows=block_rows)
     assert as_dict(got.collect(), "qid", "cid") == brute_force(queries, corpus, 8)
 
 
@@ -75,10 +71,10 @@ def test_self_join_excludes_the_row_itself(spark):
     rng = np.random.default_rng(3)
     corpus = [(f"t{i}", v) for i, v in enumerate(random_vectors(rng, 60, 8))]
     cdf = spark.createDataFrame(corpus, SCHEMA_C)
-    for limit in (1 << 30, 1):
+    for block_rows in (1000, 9):
         got = retrieval.nearest_neighbors(cdf, cdf, 5, query_key="cid", corpus_key="cid",
                                           out_corpus="nid", dim=8, exclude_self=True,
-                                          broadcast_limit_bytes=limit, block_rows=9)
+                                          block_rows=block_rows)
         assert as_dict(got.collect(), "cid", "nid") == brute_force(corpus, corpus, 5, True)
 
 
@@ -102,7 +98,7 @@ def test_rounding_matches_spark_round(spark):
 def test_ivf_probing_every_cell_is_exact(vector_tables):
     queries, corpus, qdf, cdf = vector_tables
     index = ivf.index_cells(cdf, key="cid", dim=16, n_cells=12)
-    got = ivf.ann_join(qdf, cdf, index, 8, query_key="qid", corpus_key="cid", dim=16,
+    got = ivf.ann_join(qdf, index, 8, query_key="qid", corpus_key="cid", dim=16,
                        probes=12, min_candidates=1, block_rows=10)
     assert as_dict(got.collect(), "qid", "cid") == brute_force(queries, corpus, 8)
 
@@ -114,7 +110,7 @@ def test_ivf_cells_are_a_fixed_point(spark):
             for i in range(400)]
     cdf = spark.createDataFrame(vecs, SCHEMA_C)
     index = ivf.index_cells(cdf, key="cid", dim=24, n_cells=16)
-    cells = {r["cid"]: r["cell"] for r in index.assignments.collect()}
+    cells = {r["key"]: r["cell"] for r in index.members.collect()}
     assert len(cells) == 400 and len(set(cells.values())) >= 8
     x = np.asarray([v for _, v in vecs], dtype=np.float64)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -136,7 +132,7 @@ def test_ivf_recall_on_clustered_vectors(spark):
                for i in range(100)]
     qdf, cdf = spark.createDataFrame(queries, SCHEMA_Q), spark.createDataFrame(corpus, SCHEMA_C)
     index = ivf.index_cells(cdf, key="cid", dim=32, n_cells=64)
-    approx = ivf.ann_join(qdf, cdf, index, 8, query_key="qid", corpus_key="cid", dim=32,
+    approx = ivf.ann_join(qdf, index, 8, query_key="qid", corpus_key="cid", dim=32,
                           probes=8, min_candidates=256, block_rows=50)
     exact = retrieval.nearest_neighbors(qdf, cdf, 8, query_key="qid", corpus_key="cid", dim=32)
     recall = ivf.recall_at_k(approx, exact, query_key="qid", corpus_key="cid").first()
@@ -145,23 +141,6 @@ def test_ivf_recall_on_clustered_vectors(spark):
     assert all(r["count"] == 8 for r in per_query)
 
 
-def test_block_plan_on_stored_vectors_matches_broadcast_plan(spark, data_root):
-    import os
-
-    from tablescout.plans import retrieval_jobs
-
-    data_dir = os.path.join(data_root, "sf0.01")
-    queries = retrieval_jobs.valid_question_vectors(spark, data_dir)
-    corpus = retrieval_jobs.usable_table_vectors(spark, data_dir)
-    broadcast = retrieval.nearest_neighbors(queries, corpus, 8, query_key="request_id",
-                                            corpus_key="doc_id", dim=384)
-    blocked = retrieval.nearest_neighbors(queries, corpus, 8, query_key="request_id",
-                                          corpus_key="doc_id", dim=384,
-                                          broadcast_limit_bytes=1, block_rows=16)
-    assert sorted(tuple(r) for r in blocked.collect()) == \
-        sorted(tuple(r) for r in broadcast.collect())
-
-
 def test_no_scoring_task_gets_more_rows_than_a_block(spark):
     rows = spark.range(1000)
     assert retrieval.spread(rows, 1000, block_rows=50).rdd.getNumPartitions() == 20
