@@ -7,7 +7,7 @@ only when they are strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
@@ -33,33 +33,47 @@ def decode_body(body: Column) -> Column:
     """Struct ``(parse_status, message, history)`` for a request body text.
 
     ``parse_status`` is ``malformed`` (not a JSON object, or a history that is not an array),
-    ``bad_message`` (a message that is not a string, null included) or ``ok``.
+    ``bad_message`` (a message that is not a string, null included) or ``ok``. Text after the
+    object makes a body malformed.
     """
-    # the parser stops after one value; inside brackets, whatever follows it is an error or a
-    # second element
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    single = F.variant_get(parsed, "$[1]", "variant").isNull()
-    v = F.when(single, F.variant_get(parsed, "$[0]", "variant"))
-    vtype = F.schema_of_variant(v)
-    msg = F.variant_get(v, "$.message", "variant")
-    hist = F.variant_get(v, "$.history", "variant")
-    is_object = vtype.startswith("OBJECT")
-    hist_ok = hist.isNull() | F.schema_of_variant(hist).startswith("ARRAY")
-    msg_ok = msg.isNull() | (F.schema_of_variant(msg) == "STRING")
-    status = (F.when(v.isNull() | ~is_object | ~hist_ok, F.lit("malformed"))
-              .when(~msg_ok, F.lit("bad_message"))
-              .otherwise(F.lit("ok")))
-
-    def text_field(e: Column, name: str) -> Column:
-        fv = F.variant_get(e, f"$.{name}", "variant")
-        return F.when(F.schema_of_variant(fv) == "STRING", F.variant_get(e, f"$.{name}", "string"))
-
-    elements = F.transform(
-        F.variant_get(hist, "$", "array<variant>"),
-        lambda e: F.struct(text_field(e, "role").alias("role"),
-                           text_field(e, "content").alias("content")))
-    ok = status == "ok"
-    return F.struct(
-        status.alias("parse_status"),
-        F.when(ok, F.coalesce(F.variant_get(msg, "$", "string"), F.lit(""))).alias("message"),
-        F.when(ok, F.coalesce(elements, F.array().cast(HISTORY_TYPE))).alias("history"))
+    # The parser stops after one value, and a body may close whatever stands around it. So the
+    # body is parsed as the first of two elements, and the second is a number it cannot know.
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = lambda pair: F.when(
+        F.try_variant_get(pair, "$[1]", "bigint") == mark, F.variant_get(pair, "$[0]", "variant"))
+    return _once(pair, lambda pair: _once(whole(pair), _fields))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once instead of at each place that uses it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fields(request: Column) -> Column:
+    """What :func:`decode_body` returns for a parsed body, null if it could not be parsed."""
+    is_object = F.coalesce(F.schema_of_variant(request).startswith("OBJECT"), F.lit(False))
+    fields = F.struct(F.variant_get(request, "$.message", "variant").alias("message"),
+                      F.variant_get(request, "$.history", "variant").alias("history"))
+    kind = lambda value: F.schema_of_variant(value)
+
+    def text_field(entry: Column, name: str) -> Column:
+        value = F.variant_get(entry, f"$.{name}", "variant")
+        return F.when(kind(value) == "STRING", F.variant_get(value, "$", "string"))
+
+    def decoded(found: Column) -> Column:
+        message, history = found["message"], found["history"]
+        status = (F.when(~is_object | ~(history.isNull() | kind(history).startswith("ARRAY")),
+                         "malformed")
+                  .when(message.isNotNull() & (kind(message) != "STRING"), "bad_message")
+                  .otherwise("ok"))
+        entries = F.transform(F.variant_get(history, "$", "array<variant>"), lambda entry: F.struct(
+            text_field(entry, "role").alias("role"), text_field(entry, "content").alias("content")))
+        return _once(status, lambda status: F.struct(
+            status.alias("parse_status"),
+            F.when(status == "ok", F.coalesce(F.variant_get(message, "$", "string"), F.lit("")))
+            .alias("message"),
+            F.when(status == "ok", F.coalesce(entries, F.array().cast(HISTORY_TYPE)))
+            .alias("history")))
+
+    return _once(F.when(is_object, fields).otherwise(F.lit(None)), decoded)

@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tablescout.functions.requests import decode_body
 from tablescout.functions.text import escape_angle_brackets, render_markdown
 from tablescout.operators import conversations, replies, requests, responses
 
@@ -30,6 +31,21 @@ BODIES = [
 ]
 
 
+# Made-up bodies that go on after their object, or before it.
+NOT_ONE_OBJECT = ['{"message":"hi"}] junk', '{"message":"hi"}]', '{"message":"hi"}],[1',
+                  '{"message":"hi"}}', '{"message":"hi"},', '{"message":"hi"},5', '{"message":"hi"} hi',
+                  '{"message":"hi"}{"message":"hi"}', '[{"message":"hi"}]', '1,{"message":"hi"}',
+                  '{"message":"hi"},5],[', "", " ", "null", "{", '"x"', "],[", '{"message":"hi"']
+
+
+def test_a_body_is_exactly_one_object(spark):
+    bodies = NOT_ONE_OBJECT + [None, ' {"message":"hi"}\n', "{}"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    status = [r[0] for r in rows.orderBy("id").select(
+        decode_body(F.col("body"))["parse_status"]).collect()]
+    assert status == ["malformed"] * (len(NOT_ONE_OBJECT) + 1) + ["ok", "ok"]
+
+
 def request_frame(spark):
     rows = [(rid, "s", f"2026-01-0{1 + rid % 3} 00:00:00", body) for rid, body in BODIES]
     rows.append((1, "s", "2026-01-05 00:00:00", BODIES[0][1]))  # a later retry
