@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescout.functions.text import document_id, first_matching_label
+from tablescout.functions.text import UNICODE_SPACE, document_id, first_matching_label, strip
 from tablescout.sources.tables import Dictionary
 
 TABLE_KEY = ["owner", "table_name"]
@@ -208,3 +208,47 @@ def widest_tables(extract: DataFrame, n: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("column_count"), "id").limit(n)
     w = Window.orderBy(F.desc("column_count"), "id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "column_count")
+
+
+def suggest_column_comments(extract: DataFrame, column_comments: DataFrame) -> DataFrame:
+    """For each extracted column without a usable comment, the comment that most columns of the
+    same name carry; ties go to the smallest text.
+
+    Votes are counted for each name and text first, so a name that nearly every table has reaches
+    the second count as its different texts only.
+    """
+    def usable(comment: Column) -> Column:
+        text = strip(comment, UNICODE_SPACE)
+        return F.when(~text.isin("", "N/A", "NULL"), text)
+
+    votes = (column_comments.select("column_name", usable(F.col("comments")).alias("text"))
+             .where("text is not null").groupBy("column_name", "text")
+             .agg(F.count(F.lit(1)).alias("votes")))
+    best = votes.groupBy("column_name").agg(
+        F.min(F.struct((-F.col("votes")).alias("against"), "text")).alias("best"),
+        F.count(F.lit(1)).alias("candidates"))
+    return (extract.where(usable(F.col("column_comment")).isNull())
+            .select("owner", "table_name", "column_name").join(best, "column_name")
+            .select("owner", "table_name", "column_name", F.col("best.text").alias("suggestion"),
+                    (-F.col("best.against")).alias("votes"), "candidates"))
+
+
+def join_conditions(hits: DataFrame, extract: DataFrame, suffix: str = "_ID") -> DataFrame:
+    """For each request and pair of its retrieved tables, the key columns that both have.
+
+    A key column's name ends with ``suffix``; two tables share it if name and data type agree.
+    ``hits`` has ``request_id, id``. Each table's keys are gathered once and joined to its hits, and
+    pairs are formed inside a request's few hits only. Pairs that share no key give no row.
+    """
+    keys = (extract.where(F.col("column_name").endswith(suffix))
+            .groupBy(document_id(F.col("owner"), F.col("table_name")).alias("id"))
+            .agg(F.collect_set(F.struct("column_name", "data_type")).alias("keys")))
+    tables = (hits.select("request_id", "id").distinct().join(keys, "id").groupBy("request_id")
+              .agg(F.array_sort(F.collect_list(F.struct("id", "keys"))).alias("tables")))
+    pairs = F.flatten(F.transform("tables", lambda left, i: F.transform(
+        F.slice("tables", i + 2, F.size("tables")), lambda right: F.struct(
+            left["id"].alias("left_id"), right["id"].alias("right_id"),
+            F.array_sort(F.array_distinct(F.array_intersect(left["keys"], right["keys"])
+                                          ["column_name"])).alias("join_columns")))))
+    return (tables.select("request_id", F.explode(pairs).alias("pair"))
+            .select("request_id", "pair.*").where(F.size("join_columns") > 0))

@@ -64,6 +64,12 @@ def columns_without_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                          read_table(spark, data_dir, "cat_table_comments"))
 
 
+def suggest_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A comment for each uncommented column of the extract, from columns of the same name."""
+    return catalog.suggest_column_comments(scoped_extract(spark, data_dir),
+                                           read_table(spark, data_dir, "cat_column_comments"))
+
+
 def comment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: tables and columns, and how many of each carry a comment."""
     return catalog.comment_coverage(Dictionary.from_folder(spark, data_dir))

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tablescout.functions.hashing import HASHING_DIM, hashing_vector
 from tablescout.functions.vectors import is_zero_vector
-from tablescout.operators import documents, ivf, responses, retrieval, vectors
+from tablescout.operators import (
+    answer_audit,
+    catalog,
+    documents,
+    ivf,
+    responses,
+    retrieval,
+    vectors,
+)
 from tablescout.operators.requests import model_messages as build_messages
 from tablescout.operators.requests import parse_requests as parse_bodies
 from tablescout.operators.requests import validate_questions as validate
@@ -62,6 +70,12 @@ def tables_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "rank", "id", "distance", "column_count")
 
 
+def join_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key columns on which each question's retrieved tables can be joined."""
+    return catalog.join_conditions(tables_for_questions(spark, data_dir),
+                                   catalog_jobs.scoped_extract(spark, data_dir))
+
+
 def retrieval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid questions that no catalog table matches well (or at all)."""
     validated = validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
@@ -132,6 +146,12 @@ def response_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _tables_used(spark, data_dir, validated))
 
 
+def audit_answer_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table named in the answers' SQL exists and was supplied to the model."""
+    return answer_audit.audit_answer_sql(response_envelopes(spark, data_dir),
+                                         read_table(spark, data_dir, "cat_columns"))
+
+
 def daily_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day of first receipt and response status."""
     parsed, validated = _requests(spark, data_dir)
