@@ -93,7 +93,7 @@ class ByteBpe:
     BUCKETS = 1 << 14
     WORD_BUCKETS = 1 << 18
 
-    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 400_000):
+    def __init__(self, spark: SparkSession, path: str, dictionary_words: int = 300_000):
         self.dictionary_words = dictionary_words
         vocabulary = read_ranks(spark, path)
         self._constants = ExitStack()
