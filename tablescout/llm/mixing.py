@@ -30,6 +30,16 @@ def row_key(docs: DataFrame) -> Column:
                         if not isinstance(field.dataType, (T.MapType, T.VariantType))))
 
 
+def draw() -> Column:
+    """The random place of a row with ``row_key`` and ``doc_id`` within its source."""
+    return F.xxhash64("row_key", "doc_id", F.lit("mix"))
+
+
+def slice_of(drawn: Column) -> Column:
+    """Sources are taken slice by slice; this is the slice of a row's place."""
+    return F.pmod(F.shiftrightunsigned(drawn, 40), F.lit(SLICES))
+
+
 def source_targets(sizes: DataFrame, share: float = 1.5, max_repeats: float = 2.0) -> DataFrame:
     """The number of words to take from each source.
 
@@ -85,9 +95,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
                               size.alias("size"))
                   .groupBy("doc_id", "source", "row_key", "size")
                   .agg(F.count("*").alias("copies")), "mix")
-    draw = F.xxhash64("row_key", "doc_id", F.lit("mix"))
-    rows = rows.withColumns({"draw": draw, "slice": F.pmod(F.shiftrightunsigned(draw, 40),
-                                                           F.lit(SLICES))})
+    rows = rows.withColumns({"draw": draw(), "slice": slice_of(draw())})
     words = F.sum(F.col("size") * F.col("copies"))
     slices = rows.groupBy("source", "slice").agg(words.alias("words"))
     by_source = Window.partitionBy("source")
@@ -135,8 +143,13 @@ def mixed_documents(docs: DataFrame, position: str | None = None) -> DataFrame:
     and 1. Tables that are written and read back need it, as Spark reads files in another order.
     Rows of sources that the mix does not need in full may be missing, others come more than once.
     """
-    plan = positions(mix_plan(docs)).select("row_key", "doc_id", F.explode("positions").alias("at"))
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", row_key(docs).alias("row_key"))
+    plan = stored(positions(mix_plan(docs)).where("times > 0").select(
+        "row_key", "doc_id", "source", F.explode("positions").alias("at")), "mix-positions")
+    # rows beyond the last slice that their source needs are left out before texts are moved
+    last = plan.groupBy(F.col("source").alias("of")).agg(F.max(slice_of(draw())).alias("last"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", row_key(docs).alias("row_key"))
+    rows = rows.join(last, F.col("source").eqNullSafe(F.col("of")) & (
+        slice_of(draw()) <= F.col("last")), "left_semi")
     single = rows.groupBy("row_key", "doc_id").agg(F.first("doc").alias("doc"))
     same = (plan["row_key"] == single["row_key"]) & plan["doc_id"].eqNullSafe(single["doc_id"])
     added = [F.col("at").alias(position)] if position else []
