@@ -143,10 +143,12 @@ def mixed_documents(docs: DataFrame, position: str | None = None) -> DataFrame:
     and 1. Tables that are written and read back need it, as Spark reads files in another order.
     Rows of sources that the mix does not need in full may be missing, others come more than once.
     """
-    plan = stored(positions(mix_plan(docs)).where("times > 0").select(
-        "row_key", "doc_id", "source", F.explode("positions").alias("at")), "mix-positions")
-    # rows beyond the last slice that their source needs are left out before texts are moved
-    last = plan.groupBy(F.col("source").alias("of")).agg(F.max(slice_of(draw())).alias("last"))
+    plan = positions(mix_plan(docs)).where("times > 0")
+    # rows beyond the last slice that their source needs are left out before texts are moved; one
+    # row for each source is written, so that Spark knows how small the table is
+    last = stored(plan.groupBy(F.col("source").alias("of")).agg(
+        F.max(slice_of(draw())).alias("last")), "mix-slices")
+    plan = plan.select("row_key", "doc_id", F.explode("positions").alias("at"))
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", row_key(docs).alias("row_key"))
     rows = rows.join(last, F.col("source").eqNullSafe(F.col("of")) & (
         slice_of(draw()) <= F.col("last")), "left_semi")
