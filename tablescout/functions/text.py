@@ -57,14 +57,18 @@ def column_line(column_name: Column, data_type: Column, data_length: Column, nul
     )
 
 
+def document_head(owner: Column, table_name: Column, description: Column) -> tuple[Column, Column]:
+    """What stands before a table document's column lines: schema and table; then the optional
+    description (its line stays, empty, when there is none) and ``Columns:``."""
+    return (F.concat(F.lit("Schema: "), owner, F.lit("\nTable: "), table_name),
+            F.concat(F.when(description != "", F.concat(F.lit("Description: "), description))
+                     .otherwise(""), F.lit("\nColumns:")))
+
+
 def document_text(owner: Column, table_name: Column, description: Column, lines: Column) -> Column:
-    """A table document: schema, table, optional description (the line stays, empty, when
-    there is none), then ``Columns:`` and the column lines, ending with a newline."""
-    return F.concat(
-        F.lit("Schema: "), owner, F.lit("\nTable: "), table_name, F.lit("\n"),
-        F.when(description != "", F.concat(F.lit("Description: "), description)).otherwise(""),
-        F.lit("\nColumns:\n"), F.array_join(lines, "\n"), F.lit("\n"),
-    )
+    """A table document: its head, then the column lines, ending with a newline."""
+    return F.concat(F.concat_ws("\n", *document_head(owner, table_name, description),
+                                F.array_join(lines, "\n")), F.lit("\n"))
 
 
 def document_id(owner: Column, table_name: Column) -> Column:
@@ -72,9 +76,14 @@ def document_id(owner: Column, table_name: Column) -> Column:
     return F.concat(owner, F.lit("."), table_name)
 
 
+def words(text: Column) -> Column:
+    """The words (maximal letter or digit runs) of a text in lower case, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+
+
 def word_count(text: Column) -> Column:
     """Number of words (maximal letter or digit runs) after lower-casing."""
-    return F.size(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
+    return F.size(words(text))
 
 
 def escape_html(text: Column) -> Column:

@@ -42,12 +42,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def round_distance(d: np.ndarray) -> np.ndarray:
-    """Clamp at 0 and round half up to 6 decimals, matching Spark's decimal rounding.
+    """Clamp at 0 and round half up to 6 decimals."""
+    return round_half_up(np.maximum(d, 0.0))
+
+
+def round_half_up(d: np.ndarray) -> np.ndarray:
+    """Round numbers from 0 on half up to 6 decimals, matching Spark's decimal rounding.
 
     Values within a hair of a half step are rounded through their shortest decimal text,
     which is what Spark rounds; the rest take the fast floating-point path.
     """
-    d = np.maximum(d, 0.0)
     scaled = d * _SCALE
     out = np.floor(scaled + 0.5) / _SCALE
     frac = scaled - np.floor(scaled)

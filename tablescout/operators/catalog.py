@@ -24,6 +24,9 @@ COLUMN_KEY = ["owner", "table_name", "column_name"]
 EXTRACT_FIELDS = ["owner", "table_name", "column_name", "data_type", "data_length",
                   "data_precision", "nullable", "column_id", "table_comment", "column_comment"]
 
+# What a column's definition consists of, besides its name.
+DEFINITION_FIELDS = ["data_type", "data_length", "data_precision", "nullable"]
+
 
 def filter_owners(df: DataFrame, owners: Sequence[str]) -> DataFrame:
     """Keep rows whose owner is one of ``owners`` (exact match)."""
@@ -252,3 +255,46 @@ def join_conditions(hits: DataFrame, extract: DataFrame, suffix: str = "_ID") ->
                                           ["column_name"])).alias("join_columns")))))
     return (tables.select("request_id", F.explode(pairs).alias("pair"))
             .select("request_id", "pair.*").where(F.size("join_columns") > 0))
+
+
+def dictionary_changes(rows: DataFrame, headers: DataFrame,
+                       fields: Sequence[str] = DEFINITION_FIELDS) -> DataFrame:
+    """What each export file changes in tables that an earlier file defined: ``file_name, owner,
+    table_name, column_name, change, fields``.
+
+    ``rows`` are parsed export records; a file that has records of a table defines it completely.
+    ``headers`` has each file's ``header`` names; a field that either file lacks is not compared. Each
+    definition is put beside the one before it by sending its columns to its own file and to the next
+    file of the table, so tables are grouped once and not joined with themselves.
+    """
+    present = F.filter(F.array(*map(F.lit, fields)),
+                       lambda name: F.array_contains("header", F.upper(name)))
+    columns = (rows.groupBy("file_name", *COLUMN_KEY)
+               .agg(F.min_by(F.struct(*fields), "line_no").alias("values")))
+    order = Window.partitionBy(*TABLE_KEY).orderBy("file_name")
+    versions = (rows.select("file_name", *TABLE_KEY).distinct()
+                .join(headers.select("file_name", present.alias("present")), "file_name")
+                .withColumns({"before": F.lag("present").over(order),
+                              "next_file": F.lead("file_name").over(order),
+                              "after": F.lead("present").over(order)}))
+    sides = F.array(
+        F.struct(F.col("file_name").alias("file"), F.lit(True).alias("newer"),
+                 F.array_intersect("present", "before").alias("shared")),
+        F.struct(F.col("next_file").alias("file"), F.lit(False).alias("newer"),
+                 F.array_intersect("present", "after").alias("shared")))
+    compared = (columns.join(versions, ["file_name", *TABLE_KEY])
+                .select(*COLUMN_KEY, "values", F.explode(sides).alias("side"))
+                .where("side.shared is not null")
+                .groupBy(F.col("side.file").alias("file_name"), *COLUMN_KEY)
+                .agg(F.max(F.when(F.col("side.newer"), F.col("values"))).alias("new"),
+                     F.max(F.when(~F.col("side.newer"), F.col("values"))).alias("old"),
+                     F.first("side.shared").alias("shared")))
+    both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    differing = F.array_compact(F.array(*(
+        F.when(both & F.array_contains("shared", F.lit(name))
+               & (F.col("new")[name] != F.col("old")[name]), F.lit(name)) for name in fields)))
+    return (compared.withColumn("fields", differing)
+            .withColumn("change", F.when(F.col("old").isNull(), "added")
+                        .when(F.col("new").isNull(), "dropped")
+                        .when(F.size("fields") > 0, "changed"))
+            .where("change is not null").select("file_name", *COLUMN_KEY, "change", "fields"))

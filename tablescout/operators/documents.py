@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.functions.hashing import hashing_vector
-from tablescout.functions.text import column_line, document_id, document_text, word_count
+from tablescout.functions.text import (
+    column_line,
+    document_head,
+    document_id,
+    document_text,
+    word_count,
+)
 
 LINE_FIELDS = ["column_name", "data_type", "data_length", "nullable", "column_comment"]
 
@@ -34,21 +40,26 @@ def column_lines(extract: DataFrame) -> DataFrame:
         column_line(*[F.col(c) for c in LINE_FIELDS]).alias("line"))
 
 
-def build_documents(rows: DataFrame, order: Sequence[Column],
-                    description_col: str = "table_comment") -> DataFrame:
-    """One document per (owner, table_name) from rows with text fields (no NULLs).
-
-    ``order`` gives the line order inside a table; the description is the first row's
-    ``description_col`` in that order, and ``column_count`` counts rows, repeats included.
-    """
+def _grouped_lines(rows: DataFrame, order: Sequence[Column], description_col: str) -> DataFrame:
+    """Each table's lines and descriptions as ``items`` in document order, and their number."""
     lined = rows.select(
         "owner", "table_name",
         F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)],
                  column_line(*[F.col(c) for c in LINE_FIELDS]).alias("line"),
                  F.col(description_col).alias("description")).alias("item"))
-    grouped = lined.groupBy("owner", "table_name").agg(
+    return lined.groupBy("owner", "table_name").agg(
         F.array_sort(F.collect_list("item")).alias("items"),
         F.count(F.lit(1)).alias("column_count"))
+
+
+def build_documents(rows: DataFrame, order: Sequence[Column],
+                    description_col: str = "table_comment") -> DataFrame:
+    """One document per (owner, table_name) from rows with text fields (no NULLs).
+
+    ``order`` gives the line order inside a table; the description is the first row's
+    ``description_col`` in that order, and ``column_count`` counts rows, repeats included.
+    """
+    grouped = _grouped_lines(rows, order, description_col)
     first = F.element_at(F.col("items"), 1)
     return grouped.select(
         document_id(F.col("owner"), F.col("table_name")).alias("id"),
@@ -59,11 +70,47 @@ def build_documents(rows: DataFrame, order: Sequence[Column],
         "column_count")
 
 
+def _extract_text(extract: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """A catalog extract as text, and the order of its lines: by position (NULL last), then name."""
+    text = as_text(extract, LINE_FIELDS + ["owner", "table_name", "table_comment"])
+    return text, [F.col("column_id").isNull(), F.col("column_id"), F.col("column_name")]
+
+
 def table_documents(extract: DataFrame) -> DataFrame:
     """Documents of a catalog extract: lines by column position (NULL last), then name."""
-    text = as_text(extract, LINE_FIELDS + ["owner", "table_name", "table_comment"])
-    return build_documents(
-        text, [F.col("column_id").isNull(), F.col("column_id"), F.col("column_name")])
+    return build_documents(*_extract_text(extract))
+
+
+def document_parts(extract: DataFrame, max_words: int) -> DataFrame:
+    """The documents of a catalog extract in parts of at most ``max_words`` words: ``id, part, text``.
+
+    Every part begins with the document's head (schema and table name), whose words are not counted.
+    The first goes on with the description; lines are never cut, so one that is longer than
+    ``max_words`` makes a part of its own. Parts are numbered from 1.
+    """
+    grouped = _grouped_lines(*_extract_text(extract), "table_comment")
+    head, introduction = document_head(F.col("owner"), F.col("table_name"),
+                                       F.element_at("items", 1)["description"])
+    pieces = grouped.select(
+        document_id(F.col("owner"), F.col("table_name")).alias("id"), head.alias("head"),
+        F.concat(F.array(introduction), F.transform("items", lambda x: x["line"])).alias("pieces"))
+    counted = pieces.withColumn("words", F.transform("pieces", word_count))
+
+    def place(done: Column, words: Column) -> Column:
+        """Put a piece into the current part, or into the next one if this one would be too long."""
+        opens = (done["filled"] > 0) & (done["filled"] + words > max_words)
+        part = done["part"] + F.when(opens, 1).otherwise(0)
+        return F.struct(part.alias("part"),
+                        (F.when(opens, 0).otherwise(done["filled"]) + words).alias("filled"),
+                        F.array_append(done["parts"], part).alias("parts"))
+
+    start = F.struct(F.lit(1).alias("part"), F.lit(0).alias("filled"),
+                     F.array().cast("array<int>").alias("parts"))
+    placed = counted.withColumn("parts", F.aggregate("words", start, place)["parts"])
+    return (placed.withColumn("part", F.explode(F.array_distinct("parts")))
+            .select("id", "part", F.concat_ws("\n", "head", F.array_join(F.slice(
+                "pieces", F.array_position("parts", F.col("part")).cast("int"),
+                F.size(F.filter("parts", lambda p: p == F.col("part")))), "\n")).alias("text")))
 
 
 def embed_documents(documents: DataFrame, key: str = "id", text_col: str = "document") -> DataFrame:

@@ -57,6 +57,25 @@ def merge_top_k(partial: DataFrame, k: int) -> DataFrame:
             .withColumn("rank", F.col("rank").cast("int")))
 
 
+def in_blocks(queries: DataFrame, corpus: DataFrame, score, schema: str,
+              block_rows: int = DEFAULT_BLOCK_ROWS, n_corpus: int | None = None) -> DataFrame:
+    """Apply ``score(queries, corpus)`` to every block of queries with every block of the corpus.
+
+    Both sides have a column ``key``; rows of equal key share a block. ``n_corpus`` is the number of
+    keys in the corpus, by default that of its rows.
+    """
+    n_q, n_c = queries.count(), corpus.count() if n_corpus is None else n_corpus
+    corpus_blocks = max(1, math.ceil(n_c / block_rows))
+    slots = queries.sparkSession.sparkContext.defaultParallelism
+    query_blocks = max(1, math.ceil(n_q / block_rows),
+                       min(slots // corpus_blocks, n_q // LEAST_BLOCK_ROWS))
+    q = (queries.withColumn("qb", F.pmod(F.xxhash64("key"), F.lit(query_blocks)).cast("int"))
+         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(corpus_blocks - 1)))))
+    c = (corpus.withColumn("cb", F.pmod(F.xxhash64("key"), F.lit(corpus_blocks)).cast("int"))
+         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    return (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(score, schema))
+
+
 def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
                       query_key: str, corpus_key: str, vector_col: str = "embedding",
                       out_query: str | None = None, out_corpus: str | None = None,
@@ -77,18 +96,8 @@ def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int, *,
     qtype = queries.schema[query_key].dataType.simpleString()
     ctype = corpus.schema[corpus_key].dataType.simpleString()
 
-    n_q, n_c = q.count(), c.count()
-    corpus_blocks = max(1, math.ceil(n_c / block_rows))
-    slots = spark.sparkContext.defaultParallelism
-    query_blocks = max(1, math.ceil(n_q / block_rows),
-                       min(slots // corpus_blocks, n_q // LEAST_BLOCK_ROWS))
-    q = (q.withColumn("qb", F.pmod(F.xxhash64("key"), F.lit(query_blocks)).cast("int"))
-          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(corpus_blocks - 1)))))
-    c = (c.withColumn("cb", F.pmod(F.xxhash64("key"), F.lit(corpus_blocks)).cast("int"))
-          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    partial = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
-               .applyInPandas(block_scorer(k, exclude_self),
-                              f"qkey {qtype}, ckey {ctype}, distance double"))
+    partial = in_blocks(q, c, block_scorer(k, exclude_self),
+                        f"qkey {qtype}, ckey {ctype}, distance double", block_rows)
     result = merge_top_k(partial, k)
     return result.select(
         F.col("qkey").alias(out_query or query_key), "rank",
@@ -178,3 +187,18 @@ def owner_retrieval_share(hits: DataFrame, documents: DataFrame, hit_key: str =
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count(F.when(F.col("rank") == 1, 1)).alias("first_hits"),
                  F.count_distinct("request_id").alias("questions")))
+
+
+def changed_hits(old: DataFrame, new: DataFrame, query_key: str = "request_id",
+                 corpus_key: str = "doc_id") -> DataFrame:
+    """``query_key, old_tables, new_tables`` for each query whose ranked hits differ in any place."""
+    def listed(hits: DataFrame, name: str) -> DataFrame:
+        return hits.groupBy(query_key).agg(F.transform(
+            F.array_sort(F.collect_list(F.struct("rank", corpus_key))),
+            lambda hit: hit[corpus_key]).alias(name))
+
+    none = F.array().cast("array<string>")
+    return (listed(old, "old_tables").join(listed(new, "new_tables"), query_key, "full")
+            .select(query_key, F.coalesce("old_tables", none).alias("old_tables"),
+                    F.coalesce("new_tables", none).alias("new_tables"))
+            .where("old_tables != new_tables"))

@@ -15,7 +15,7 @@ from tablescout.plans import settings as S
 from tablescout.sources import collection as store
 from tablescout.sources import csv_files
 from tablescout.sources.tables import read_table
-from tablescout.workspace import new_run_dir, shared_dir
+from tablescout.workspace import new_run_dir, shared_dir, written_once
 
 log = logging.getLogger("tablescout.loader")
 
@@ -77,6 +77,14 @@ def export_repeated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
+def dictionary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each export file adds to, drops from or changes in tables exported before."""
+    records = written_once(csv_files.assemble_records(_export_lines(spark, data_dir)),
+                           "export-records")
+    rows, _ = csv_files.parse_records(records)
+    return catalog.dictionary_changes(rows, csv_files.split_records(records)[0])
+
+
 def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extract as a headed CSV folder and return the rows read back as text."""
     path = new_run_dir(spark, "catalog-csv")

@@ -16,12 +16,16 @@ from tablescout.operators import (
     ivf,
     responses,
     retrieval,
+    reuse,
     vectors,
 )
+from tablescout.operators import join_paths as chains
 from tablescout.operators.requests import model_messages as build_messages
 from tablescout.operators.requests import parse_requests as parse_bodies
 from tablescout.operators.requests import validate_questions as validate
 from tablescout.operators.sentence_model import embed_with_model
+from tablescout.operators.table_parts import nearest_by_part
+from tablescout.operators.word_search import search_by_words as rank_by_words
 from tablescout.plans import catalog_jobs
 from tablescout.plans import settings as S
 from tablescout.sources import collection as store
@@ -76,6 +80,29 @@ def join_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
                                    catalog_jobs.scoped_extract(spark, data_dir))
 
 
+def join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest chain of joins between each question's tables that share no key column."""
+    return chains.join_paths(tables_for_questions(spark, data_dir),
+                             catalog_jobs.scoped_extract(spark, data_dir))
+
+
+def search_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog tables that share the most telling words with each valid question."""
+    validated = validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
+    return rank_by_words(validated.where("valid"), catalog_jobs.table_documents(spark, data_dir),
+                         S.HITS_PER_QUESTION, question_key="request_id", question_col="message",
+                         document_key="id", document_col="document")
+
+
+def search_table_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog tables with the part nearest to each valid question."""
+    validated = validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
+    parts = documents.document_parts(catalog_jobs.scoped_extract(spark, data_dir), S.PART_WORDS)
+    return nearest_by_part(_question_vectors(validated), documents.with_embedding(parts, "text"),
+                           S.HITS_PER_QUESTION, query_key="request_id", document_key="id",
+                           dim=HASHING_DIM)
+
+
 def retrieval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid questions that no catalog table matches well (or at all)."""
     validated = validate(parse_bodies(read_table(spark, data_dir, "chat_requests")))
@@ -146,6 +173,16 @@ def response_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _tables_used(spark, data_dir, validated))
 
 
+def reuse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid request, the answer that an earlier request got to the same messages."""
+    parsed, validated = _requests(spark, data_dir)
+    replies = responses.final_replies(read_table(spark, data_dir, "model_replies"))
+    answers = (responses.response_outcomes(validated, replies).where("status = 200")
+               .select("request_id", "response")
+               .join(replies.select("request_id", "replied_at"), "request_id"))
+    return reuse.reuse_answers(build_messages(validated, parsed), parsed, answers)
+
+
 def audit_answer_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table named in the answers' SQL exists and was supplied to the model."""
     return answer_audit.audit_answer_sql(response_envelopes(spark, data_dir),
@@ -256,6 +293,20 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
         S.HITS_PER_QUESTION, query_key="request_id", corpus_key="doc_id", dim=S.VECTOR_DIM)
 
 
+def compare_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions whose nearest tables the newest load of vectors changes, or puts in other order."""
+    loads = read_table(spark, data_dir, TABLE_VECTORS)
+    questions = valid_question_vectors(spark, data_dir)
+
+    def hits(rows: DataFrame) -> DataFrame:
+        corpus = vectors.usable_vectors(vectors.latest_vectors(rows), S.VECTOR_MODEL, S.VECTOR_DIM)
+        return retrieval.nearest_neighbors(questions, corpus, S.HITS_PER_QUESTION,
+                                           query_key="request_id", corpus_key="doc_id",
+                                           dim=S.VECTOR_DIM)
+
+    return retrieval.changed_hits(hits(vectors.before_newest_load(loads)), hits(loads))
+
+
 def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable stored vectors parted into cells, fitted to all of them."""
     index = ivf.index_cells(usable_table_vectors(spark, data_dir), key="doc_id",

@@ -52,6 +52,9 @@ MODEL_MAX_TOKENS = 256
 # Reports limited to a top list.
 TOP_REPORT_ROWS = 20
 
+# Words in one part of a table document, when tables are searched by their parts.
+PART_WORDS = 200
+
 # System prompt parts wrapped around the retrieved table definitions.
 PROMPT_PREAMBLE = "You write SQL for one installation."
 PROMPT_GROUNDING = "Use only the tables below."
