@@ -165,6 +165,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def shared_runs(texts: pa.Array) -> pa.Array:
         found, lengths = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)] * 2], []
         for value in texts:
+            if not value.is_valid:
+                lengths.append(0)
+                continue
             runs = anchored_runs(np.frombuffer(value.as_py(), dtype=np.uint8), length)
             place = filter_place(runs[2])
             bit = shared.value[place >> np.uint64(3)] >> (7 - (place & np.uint64(7)).astype(np.uint8))
@@ -178,6 +181,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def single_passages(texts: pa.Array, runs: pa.Array) -> pa.Array:
         starts, hashes, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
         for value, own in zip(texts, runs):
+            if not value.is_valid:
+                lengths.append(0)
+                continue
             start, count = (own.values.field(name).to_numpy() for name in ("start", "passages"))
             at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
             starts.append(at)
@@ -186,12 +192,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         return list_array(lengths, start=np.concatenate(starts).astype(np.int32),
                           passage=np.concatenate(hashes).view(np.int64))
 
-    # the uses of the joined rows are written alike, so Spark can reuse the shuffled texts
+    # All uses of the joined rows read the same shuffled texts. A filter on them would be applied before
+    # the join and so shuffle the texts anew; instead, texts that a step does not need are null there.
     joined = rows.join(firsts, "text_key", "left")
     # no id is smaller than the first; an equality would become a key of the join and shuffle anew
     first = F.col("doc_id") <= F.col("first_id")
     same_anchor = Window.partitionBy("anchor")
-    compared = (joined.where(first).select("doc_id", "text_key", F.explode(shared_runs("text")).alias("at"))
+    compared = (joined.select("doc_id", "text_key", F.explode(
+                    shared_runs(F.when(first, F.col("text")))).alias("at"))
                 .select("doc_id", "text_key", "at.*")
                 .withColumn("mixed", F.min("run").over(same_anchor) < F.max("run").over(same_anchor))
                 .withColumn("repeated", F.col("doc_id") > F.min("doc_id").over(
@@ -200,8 +208,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 .agg(F.collect_set(F.struct("start", "passages", "repeated")).alias("runs")))
     texts = joined.join(compared, "text_key", "left")
     unsure = F.filter("runs", lambda run: ~run["repeated"])
-    marks = (texts.where(first & (F.size(unsure) > 0))
-             .select("doc_id", "text_key", F.explode(single_passages("text", unsure)).alias("at"))
+    marks = (texts.select("doc_id", "text_key", F.explode(single_passages(
+                 F.when(first & (F.size(unsure) > 0), F.col("text")), unsure)).alias("at"))
              .select("doc_id", "text_key", "at.*")
              .withColumn("earliest", F.min("doc_id").over(Window.partitionBy("passage")))
              .where("doc_id > earliest").groupBy("text_key")
