@@ -53,6 +53,18 @@ def test_equals_brute_force(spark, seed):
         (r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got)
 
 
+def test_phrases_shorter_and_longer_than_a_passage(spark):
+    """Many texts share phrases of about a passage's length, in different surroundings."""
+    rng = random.Random(3)
+    noise = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    phrases = [noise(n) for n in range(30, 75, 4)] + ["ab" * 14, "abc" * 18, "y" * 27, "z" * 51]
+    rows = [(i, "".join(rng.choice(phrases) + noise(rng.choice([0, 0, 1, 12, 13, 30]))
+                        for _ in range(rng.randrange(1, 6)))) for i in range(400)]
+    got = repeated_passages.remove_repeated_passages(documents(spark, rows)).collect()
+    assert slow_result(rows, 50) == Counter(
+        (r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got)
+
+
 def test_hashes_depend_on_the_substring_alone():
     data = np.frombuffer(b"0123456789" * 30 + b"xyz" + b"0123456789" * 9, dtype=np.uint8)
     for length in (24, 50, 64):
