@@ -74,5 +74,17 @@ def test_hashes_depend_on_the_substring_alone():
         assert len(set(zip(parts, hashes.tolist()))) == len(set(parts)) == len(set(hashes.tolist()))
 
 
+def test_single_passages_are_not_shuffled(spark, capsys):
+    """Runs are shuffled as a whole, by their anchor, as a row for each passage takes far more disk."""
+    repeated_passages.remove_repeated_passages(documents(spark, corpus(1))).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(anchor" in plan and "hashpartitioning(passage" not in plan
+
+
+def test_filter_of_anchors_grows_with_the_texts():
+    sizes = [repeated_passages.filter_bits(n) for n in (0, 10**8, 10**9, 10**12)]
+    assert sizes == [20, 27, 30, 30]
+
+
 def test_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
