@@ -70,43 +70,115 @@ def stack_vectors(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
 
+#: Queries scored at once.
+QUERY_CHUNK = 128
+#: A query with more than this many times ``k`` rows about as near as its ``k``-th is looked at alone.
+MANY_TIES = 16
+
+
 def block_top_k(q_keys: np.ndarray, q_unit: np.ndarray, c_keys: np.ndarray,
                 c_unit: np.ndarray, k: int, exclude_self: bool = False,
                 max_cells: int = 4_000_000) -> pd.DataFrame:
     """Exact top-``k`` corpus rows for each query of one block.
 
     Returns ``qkey, ckey, distance`` with at most ``k`` rows per query, ordered by rounded
-    distance then corpus key. Scores are computed in query chunks so that no more than
-    ``max_cells`` distances are held at once.
+    distance then corpus key. All pairs are first scored in single precision, over those elements
+    that some query of a chunk uses; only rows that may be among the best are then scored in double.
+    No more than ``max_cells`` scores are held at once.
     """
-    out = []
+    q_keys, q_unit = _finite_rows(q_keys, q_unit)
+    c_keys, c_unit = _finite_rows(c_keys, c_unit)
     nq, nc = len(q_keys), len(c_keys)
     if nq == 0 or nc == 0:
         return pd.DataFrame({"qkey": q_keys[:0], "ckey": c_keys[:0],
                              "distance": np.zeros(0)})
-    chunk = max(1, max_cells // max(nc, 1))
-    c_key_list = c_keys
-    for start in range(0, nq, chunk):
-        qs = q_unit[start:start + chunk]
-        dist = 1.0 - qs @ c_unit.T
-        if exclude_self:
-            same = q_keys[start:start + chunk][:, None] == c_key_list[None, :]
-            dist[same] = np.inf
-        kk = min(k, nc)
-        if nc > kk:
-            kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-        else:
-            kth = np.max(np.where(np.isinf(dist), -np.inf, dist), axis=1)
-        # keep every row that could tie the k-th after rounding
-        rows, cols = np.nonzero(dist <= (kth + 2.0 / _SCALE)[:, None])
-        cand = pd.DataFrame({
-            "qi": rows,
-            "ckey": c_key_list[cols],
-            "distance": round_distance(dist[rows, cols]),
-        })
-        cand = cand[np.isfinite(cand["distance"].to_numpy())]
-        cand = cand.sort_values(["qi", "distance", "ckey"], kind="stable")
-        cand = cand.groupby("qi", sort=False).head(k)
-        cand["qkey"] = q_keys[start:start + chunk][cand["qi"].to_numpy()]
-        out.append(cand[["qkey", "ckey", "distance"]])
+    # queries that use the same elements stand together, so that a chunk uses few
+    order = _by_used_elements(q_unit)
+    q_keys, q_unit = q_keys[order], q_unit[order]
+    columns = np.ascontiguousarray(c_unit.T, dtype=np.float32)
+    places = pd.factorize(c_keys, sort=True)[0]
+    places[places < 0] = nc  # null keys come last
+    own = pd.DataFrame({"key": q_keys, "q": np.arange(nq)}).merge(
+        pd.DataFrame({"key": c_keys, "c": np.arange(nc)}), on="key").sort_values("q") \
+        if exclude_self else None
+    chunk = max(1, min(QUERY_CHUNK, max_cells // nc))
+    out, found, held = [], [], 0
+    for begin in range(0, nq, chunk):
+        part = q_unit[begin:begin + chunk]
+        used = np.flatnonzero(part.any(axis=0))
+        scores = part[:, used].astype(np.float32) @ columns[used]
+        if own is not None:
+            at = slice(*np.searchsorted(own["q"], [begin, begin + chunk]))
+            scores[own["q"].to_numpy()[at] - begin, own["c"].to_numpy()[at]] = -np.inf
+        # rows that could tie the k-th after rounding, and the error of single precision
+        rows, cols = _best_cells(scores, min(k, nc), 2.0 / _SCALE + (len(used) + 4) * 2.0 ** -22)
+        many = np.flatnonzero(np.bincount(rows, minlength=len(part)) > MANY_TIES * k)
+        if len(many):
+            starts, ends = np.searchsorted(rows, many), np.searchsorted(rows, many, "right")
+            kept = [_nearest(part[row], c_unit, cols[start:end], places, k)
+                    for row, start, end in zip(many, starts, ends)]
+            few = ~np.isin(rows, many)
+            rows = np.concatenate([rows[few], np.repeat(many, [len(some) for some in kept])])
+            cols = np.concatenate([cols[few], *kept])
+        exact = np.einsum("ij,ij->i", part[rows], c_unit[cols])
+        found.append((rows + begin, cols, round_distance(1.0 - exact)))
+        held += len(rows)
+        if held > max_cells // 4 or begin + chunk >= nq:
+            q, c, distance = map(np.concatenate, zip(*found))
+            ranked = np.lexsort((places[c], distance, q))
+            first = np.searchsorted(q[ranked], q[ranked])
+            best = ranked[np.arange(len(ranked)) - first < k]
+            out.append(pd.DataFrame({"qkey": q_keys[q[best]], "ckey": c_keys[c[best]],
+                                     "distance": distance[best]}))
+            found, held = [], 0
     return pd.concat(out, ignore_index=True)
+
+
+def _nearest(query: np.ndarray, c_unit: np.ndarray, cols: np.ndarray, places: np.ndarray,
+             k: int) -> np.ndarray:
+    """Those of ``cols`` that are among the ``k`` nearest, if keys in order of ``places`` break ties."""
+    used = np.flatnonzero(query)
+    distance = round_distance(1.0 - c_unit[np.ix_(cols, used)] @ query[used])
+    last = np.partition(distance, k - 1)[k - 1]
+    ties = cols[distance == last]
+    if len(ties) > k:
+        ties = ties[np.argpartition(places[ties], k - 1)[:k]]
+    return np.concatenate([cols[distance < last], ties])
+
+
+def _finite_rows(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have a distance to others: those without NaN or infinite elements."""
+    finite = np.isfinite(matrix).all(axis=1)
+    return (keys, matrix) if finite.all() else (keys[finite], matrix[finite])
+
+
+def _by_used_elements(matrix: np.ndarray) -> np.ndarray:
+    """An order of the rows that brings those with the same non-zero elements together, the rarest
+    elements counting most."""
+    used = matrix != 0
+    bits = np.packbits(used[:, np.argsort(used.sum(axis=0), kind="stable")], axis=1)
+    return np.lexsort(bits.T[::-1])
+
+
+def _best_cells(scores: np.ndarray, k: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows, in order, and columns of all scores that are at most ``margin`` below their row's ``k``-th highest,
+    and maybe some lower ones.
+
+    Columns are taken in groups. The ``k``-th highest of the groups' maxima is no higher than the
+    ``k``-th highest score, and only groups that reach it are looked at one by one.
+    """
+    n = scores.shape[1]
+    size = min(64, max(1, n // (16 * k)))
+    groups = n // size
+    grouped = scores[:, :groups * size].reshape(len(scores), size, groups)
+    highest = grouped.max(axis=1)
+    least = np.partition(highest, groups - k, axis=1)[:, groups - k] - np.float32(margin)
+    row, group = np.nonzero(highest >= least[:, None])
+    inside, member = np.nonzero(grouped[row, :, group] >= least[row, None])
+    rest_row, rest = np.nonzero(scores[:, groups * size:] >= least[:, None])
+    rows = np.concatenate([row[inside], rest_row])
+    cols = np.concatenate([member * groups + group[inside], rest + groups * size])
+    real = scores[rows, cols] > -np.inf
+    rows, cols = rows[real], cols[real]
+    order = np.argsort(rows, kind="stable")
+    return rows[order], cols[order]

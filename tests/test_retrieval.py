@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablescout.functions import vectors
 from tablescout.functions.vectors import round_distance
 from tablescout.operators import ivf, retrieval
 
@@ -160,3 +161,23 @@ def test_outcome_reports_start_no_retrieval(spark, data_root, monkeypatch):
     data_dir = os.path.join(data_root, "sf0.001")
     assert retrieval_jobs.session_transcripts(spark, data_dir).count() > 0
     assert retrieval_jobs.daily_request_outcomes(spark, data_dir).count() > 0
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_block_scorer_equals_all_distances(exclude_self):
+    """Sparse vectors with many ties, copies under other keys, a repeated key and a NaN."""
+    rng = np.random.default_rng(5)
+    matrix = rng.integers(-1, 3, (1500, 40)) * (rng.random((1500, 40)) < 0.1).astype(float)
+    matrix[:, 0] += matrix.any(axis=1) == 0
+    matrix[700:900] = matrix[3]
+    matrix[5, 1] = np.nan
+    keys = np.asarray([f"t{i % 1490}" for i in rng.permutation(1500)], dtype=object)
+    units = vectors.unit_rows(matrix)
+    got = vectors.block_top_k(keys[:400], units[:400], keys, units, 5, exclude_self)
+    distances = vectors.round_distance(np.nan_to_num(1.0 - units[:400] @ units.T, nan=np.inf))
+    expected = []
+    for key, row in zip(keys, distances):
+        hits = sorted((d, other) for d, other in zip(row, keys)
+                      if np.isfinite(d) and not (exclude_self and other == key))
+        expected += [(key, other, d) for d, other in hits[:5]]
+    assert sorted(got.itertuples(index=False, name=None)) == sorted(expected)
