@@ -9,7 +9,7 @@ import random
 from itertools import combinations
 
 from tablescout.operators import catalog, retrieval, vectors
-from tablescout.operators.join_paths import join_paths
+from tablescout.operators.join_paths import join_paths, next_keys, numbered
 from tablescout.operators.reuse import reuse_answers
 
 
@@ -57,6 +57,35 @@ def test_join_paths_equal_a_plain_search(spark):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_tables_that_hold_the_same_key_share_its_chains(spark, monkeypatch):
+    steps = []
+
+    def counted(newest, neighbours, reached):
+        steps.append(newest.count())
+        return next_keys(newest, neighbours, reached)
+
+    monkeypatch.setattr("tablescout.operators.join_paths.next_keys", counted)
+    rows = [("GL", f"L{table:02}", "K0_ID", "NUMBER") for table in range(40)]
+    rows += [("GL", f"M{key}", f"K{key + more}_ID", "NUMBER") for key in range(4) for more in (0, 1)]
+    rows += [("GL", "R", "K4_ID", "NUMBER")]
+    hits = [(table, id) for table in range(40) for id in (f"GL.L{table:02}", "GL.R")]
+    found = join_paths(
+        spark.createDataFrame(hits, "request_id long, id string"),
+        spark.createDataFrame(rows, "owner string, table_name string, column_name string, "
+                                    "data_type string")).collect()
+    assert sorted(map(tuple, found)) == [
+        (table, f"GL.L{table:02}", "GL.R", 5,
+         [f"GL.L{table:02}", "GL.M0", "GL.M1", "GL.M2", "GL.M3", "GL.R"]) for table in range(40)]
+    assert max(steps) == 1  # one row for the key, not one for each of the 40 tables
+
+
+def test_numbers_follow_the_order_of_values_over_all_tasks(spark):
+    values = [f"{n * 7919 % 1000:03}" for n in range(1000)]
+    rows = spark.createDataFrame([(v,) for v in values + values[:50]], "id string").repartition(7)
+    assert sorted(map(tuple, numbered(rows, "place").collect())) == [
+        (value, place) for place, value in enumerate(sorted(values))]
+
+
 def test_answers_are_reused_once_they_exist(spark):
     rng = random.Random(9)
     texts = ["Which table?", " which TABLE? ", "which table", None, "", "Other\n one", "other one"]
