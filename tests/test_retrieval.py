@@ -104,6 +104,15 @@ def test_ivf_probing_every_cell_is_exact(vector_tables):
     assert as_dict(got.collect(), "qid", "cid") == brute_force(queries, corpus, 8)
 
 
+def test_probing_hands_only_cell_numbers_back_from_python(vector_tables):
+    """A function of whole batches would return every question's vector once for each cell."""
+    _, _, qdf, cdf = vector_tables
+    index = ivf.index_cells(cdf, key="cid", dim=16, n_cells=12)
+    got = ivf.ann_join(qdf, index, 8, query_key="qid", corpus_key="cid", dim=16)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "cells_to_probe" in plan and "MapInPandas" not in plan
+
+
 def test_ivf_cells_are_a_fixed_point(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(10, 24))
