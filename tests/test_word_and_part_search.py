@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablescout.operators import documents
 from tablescout.operators.table_parts import nearest_by_part
-from tablescout.operators.word_search import search_by_words
+from tablescout.operators.word_search import search_by_words, word_weights
 
 EXTRACT = ("owner string, table_name string, column_name string, data_type string, data_length int, "
            "nullable string, column_id int, table_comment string, column_comment string")
@@ -63,6 +63,23 @@ def test_word_search_without_documents(spark):
                            document_key="id", document_col="body").count() == 0
 
 
+def test_a_document_is_one_row_of_numbered_words(spark):
+    held = spark.createDataFrame([("T1", ["gl", "period", "gl"]), ("T2", ["period"]), ("T3", ["x"])],
+                                 "key string, words array<string>")
+    asked = spark.createDataFrame([("gl", 5), ("period", 9)], "word string, number bigint")
+    rows = {row.key: dict(zip(row.words, row.weights)) for row in word_weights(held, asked).collect()}
+    assert {key: sorted(weights) for key, weights in rows.items()} == {"T1": [5, 9], "T2": [9]}
+    assert rows["T2"][9] > rows["T1"][9] > 0  # a word counts more in a shorter document
+
+
+def test_a_repeated_question_key_keeps_its_questions_apart(spark):
+    questions = spark.createDataFrame([(1, "gl"), (1, "period")], "q int, text string")
+    texts = spark.createDataFrame([("T1", "gl period"), ("T2", "gl")], "id string, body string")
+    found = search_by_words(questions, texts, 8, question_key="q", question_col="text",
+                            document_key="id", document_col="body").collect()
+    assert sorted(row.id for row in found) == ["T1", "T1", "T2"]
+
+
 def catalog_rows(seed: int) -> list[tuple]:
     rng = random.Random(seed)
     return [("GL", f"T{table:02}", f"COL_{column}_{rng.choice('ABC')}", "NUMBER", rng.choice([None, 22]),
