@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +175,15 @@ def test_outcome_reports_start_no_retrieval(spark, data_root, monkeypatch):
     assert retrieval_jobs.daily_request_outcomes(spark, data_dir).count() > 0
 
 
+def test_a_block_holds_its_vectors_once():
+    rows = pd.DataFrame({"key": range(2000), "vec": list(np.ones((2000, 384), dtype=np.float32))})
+    tracemalloc.start()
+    _, units = retrieval.to_block(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * units.nbytes
+
+
 @pytest.mark.parametrize("exclude_self", [False, True])
 def test_block_scorer_equals_all_distances(exclude_self):
     """Sparse vectors with many ties, copies under other keys, a repeated key and a NaN."""
